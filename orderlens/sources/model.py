@@ -161,6 +161,17 @@ class Model:
         return self.products.select("product_id", "product_name", "category_id") \
             .join(cats, "category_id")
 
+    def lines_with_category(self, *line_cols: str) -> DataFrame:
+        """Order lines of catalogued products in a known category, with names.
+
+        The product and category side is a dimension: adaptive execution broadcasts it
+        when its measured size is under the broadcast threshold and falls back to a
+        sort-merge join otherwise, so nothing here assumes the catalogue stays small.
+        """
+        dims = self.products_with_category()
+        return self.order_lines.select("order_id", "product_id", *line_cols) \
+            .join(dims, "product_id")
+
 
 def load_model(spark: SparkSession, root: str) -> Model:
     """The model over the tables stored under ``root``."""
