@@ -40,11 +40,35 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     (a local run or a test) is ``fallback`` installed.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if current:
-        return current
+        sc.setCheckpointDir(current)
+        return sc.getCheckpointDir() or current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint before it is read again.
+
+    The checkpoint goes to the cluster's shared ``spark.checkpoint.dir``, so a lost
+    executor costs a re-read of the checkpoint, not a recomputation from the source.
+    A local session without a checkpoint folder gets a fresh one under the system's
+    temporary folder; on a cluster without one the plan is returned as it is and is
+    recomputed when read again, which is slower but gives the same rows.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        if not sc.master.startswith("local"):
+            return df
+        import tempfile
+        checkpoint_dir(spark, tempfile.mkdtemp(prefix="orderlens-checkpoint-"))
+    elif not sc.getCheckpointDir():
+        checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
