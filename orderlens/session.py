@@ -72,3 +72,27 @@ def materialize(df):
     elif not sc.getCheckpointDir():
         checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for the results of one run of job ``name``.
+
+    The base is the session setting ``spark.orderlens.output.dir`` when present, else
+    an ``outputs`` folder beside the shared checkpoint folder. A local session with
+    neither gets one under the system's temporary folder; a cluster session with
+    neither is an error, as results must land on shared storage.
+    """
+    import uuid
+
+    base = spark.conf.get("spark.orderlens.output.dir", None)
+    if not base:
+        sc = spark.sparkContext
+        ckpt = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+        if ckpt:
+            base = ckpt.rstrip("/") + "/outputs"
+        elif sc.master.startswith("local"):
+            import tempfile
+            base = tempfile.mkdtemp(prefix="orderlens-out-")
+        else:
+            raise ValueError("set spark.orderlens.output.dir or spark.checkpoint.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

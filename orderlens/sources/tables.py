@@ -45,3 +45,21 @@ def read_table(spark: SparkSession, root: str, name: str,
     path = table_path(root, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
+
+
+def stream_source(path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The stream source lists a folder; a table stored as one file is given as a glob
+    that matches exactly that file (its last character as a one-letter class).
+    """
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Table ``name``'s files under ``path`` as a stream with the declared schema."""
+    schema = SCHEMAS[name]
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(stream_source(path)).select(*schema.fieldNames())

@@ -13,7 +13,7 @@ import pytest
 from tests.oracle import diff, duck, duck_rows, same, spark_rows
 
 MODULES = ["products", "countries", "categories", "periods", "staff", "logistics",
-           "customers", "quality", "dump"]
+           "customers", "quality", "loading", "dump", "hierarchy", "baskets", "sketches"]
 
 
 def _pairs():
