@@ -12,22 +12,23 @@ import pytest
 
 from tests.oracle import diff, duck, duck_rows, same, spark_rows
 
-MODULES = ["products", "countries", "categories", "periods", "staff", "logistics",
-           "customers", "quality", "loading", "dump", "hierarchy", "baskets", "sketches"]
+MODULES = [f"orderlens.plans.{name}" for name in (
+    "products", "countries", "categories", "periods", "staff", "logistics", "customers",
+    "quality", "loading", "dump", "hierarchy", "baskets")] + ["orderlens.streaming.jobs"]
 
 
 def _pairs():
     out = []
     for mod_name in MODULES:
         try:
-            mod = importlib.import_module(f"orderlens.plans.{mod_name}")
+            mod = importlib.import_module(mod_name)
         except ModuleNotFoundError:
             continue
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
                 if callable(fn):
-                    out.append(pytest.param(fn, getattr(mod, attr), id=f"{mod_name}.{fn.__name__}"))
+                    out.append(pytest.param(fn, getattr(mod, attr), id=f"{mod_name.rsplit('.', 1)[1]}.{fn.__name__}"))
     return out
 
 
