@@ -36,7 +36,7 @@ def approx_distinct_customers_by_category(spark: SparkSession, root: str,
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str,
-                                 accuracy: int = 10000) -> DataFrame:
+                                 accuracy: int = 1000) -> DataFrame:
     """Exact order count and approximate median and 90th percentile of order gross
     value per customer country; rank error at most ``1 / accuracy`` of the orders.
 

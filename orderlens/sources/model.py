@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.schemas import PADDED_COLUMNS
+from orderlens.sources.schemas import PADDED_COLUMNS, UNIQUE_KEY_TABLES
 from orderlens.sources.tables import read_table
 
 MONEY = "decimal(12,2)"
@@ -85,8 +85,14 @@ class Model:
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
-        """Distinct rows of a table after trimming its padded text columns."""
-        return normalise(self.raw(name), name).distinct()
+        """Distinct rows of a table after trimming its padded text columns.
+
+        Tables whose key is unique hold no exact repeats, so for them the distinct
+        step is a no-op and is left out: a distinct over every column would stop
+        column pruning, and a two-column lookup would read the whole table.
+        """
+        rows = normalise(self.raw(name), name)
+        return rows if name in UNIQUE_KEY_TABLES else rows.distinct()
 
     @cached_property
     def order_lines(self) -> DataFrame:

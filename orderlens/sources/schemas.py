@@ -73,6 +73,11 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     "employee_territories": ["employee_id", "territory_id"],
 }
 
+# Tables whose stored key column holds every value once (the employee-territory and
+# order tables do not: their rows repeat).
+UNIQUE_KEY_TABLES = ["customers", "products", "categories", "suppliers", "employees",
+                     "territories", "sales_regions", "shippers"]
+
 # Foreign keys declared by the source database: (child table, child column, parent table,
 # parent column).
 FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
