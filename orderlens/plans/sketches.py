@@ -45,10 +45,12 @@ def approx_order_value_quantiles(spark: SparkSession, root: str,
     """
     m = load_model(spark, root)
     values = m.order_lines.groupBy("order_id").agg(F.sum("gross").alias("value"))
-    orders = m.orders_with_country().select("order_id", "country")
+    # One row per order and country, so every order counts once in its country's
+    # sketch even where the order header is stored twice.
+    orders = m.orders_with_country().select("order_id", "country").distinct()
     joined = orders.join(values, "order_id")
     agg = joined.groupBy("country").agg(
-        F.countDistinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q"))
     out = agg.select("country", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     return typed(out, [("country", "string"), ("orders", "bigint"),
