@@ -100,3 +100,40 @@ def run_folder(spark: SparkSession, name: str) -> str:
         else:
             raise ValueError("set spark.orderlens.output.dir or spark.checkpoint.dir")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a file or folder, read from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def scale_conf(total_input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``total_input_bytes`` of Parquet input.
+
+    Scans split files into tasks of ``partition_bytes``. The first shuffle of a job
+    starts with one partition per ``partition_bytes`` of input (Parquet expands two to
+    four times in memory, so this keeps a task's share well inside an executor's
+    memory); adaptive execution then merges partitions that turn out small and splits
+    join partitions that turn out skewed. At 100 TB this is about 400,000 initial
+    partitions, merged down for the narrow aggregates.
+    """
+    parts = max(200, -(-total_input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
+def tune_for_input(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Apply ``scale_conf`` for the combined size of ``paths`` to the session."""
+    conf = scale_conf(sum(input_bytes(spark, p) for p in paths))
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

@@ -56,3 +56,17 @@ def test_dump_lines_parse(spark):
     details = parsed_table(ins, "order_details").orderBy("line_no").collect()
     assert [d.line_no for d in details] == [4, 8]
     assert str(details[0].unit_price) == "12.500000000" and details[0].quantity == 3
+
+
+def test_scale_conf_grows_with_input():
+    from orderlens.session import scale_conf
+    small, big = scale_conf(10 << 20), scale_conf(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_input_bytes(spark, small_dir):
+    import os
+    from orderlens.session import input_bytes
+    path = os.path.join(small_dir, "order_lines.parquet")
+    assert input_bytes(spark, path) == os.path.getsize(path)
