@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans import categories, countries, customers, periods, products, staff
 from orderlens.plans import logistics
 from orderlens.session import run_folder
-from orderlens.sources.model import load_model
+from orderlens.plans.loading import load_model_tables
+from orderlens.sources.model import is_model_folder, load_model
 
 # The standard reports, in the order they are run, and the year-over-year chart data.
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -86,9 +87,20 @@ def run_analyses(spark: SparkSession, root: str, out_dir: str,
 
 def run_all_analyses(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the standard reports and the chart data; one row per analysis with the number
-    of rows written."""
+    of rows written.
+
+    The raw tables are first written once as model tables (trimmed, repeats removed)
+    under ``out_dir/model``; every report then reads those, so the repeat removal is
+    paid once for the whole batch instead of once per report, and each report's scans
+    read only the columns it uses. A rerun reuses a complete model folder.
+    """
     out_dir = out_dir or run_folder(spark, "analyses")
-    summary = run_analyses(spark, root, out_dir)
+    model_dir = f"{out_dir.rstrip('/')}/model"
+    if not is_model_folder(spark, model_dir):
+        staged = f"{out_dir.rstrip('/')}/_staging/model-{uuid.uuid4().hex[:8]}"
+        load_model_tables(spark, root, staged)
+        _publish(spark, staged, model_dir)
+    summary = run_analyses(spark, model_dir, out_dir)
     return spark.createDataFrame(summary, "analysis string, rows bigint")
 
 

@@ -80,6 +80,9 @@ class Model:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Tables written by the model loader are already trimmed and free of repeats;
+        # reading them as they are lets every scan prune to the columns it uses.
+        self.prepared = is_model_folder(spark, root)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -91,6 +94,8 @@ class Model:
         step is a no-op and is left out: a distinct over every column would stop
         column pruning, and a two-column lookup would read the whole table.
         """
+        if self.prepared:
+            return self.raw(name)
         rows = normalise(self.raw(name), name)
         return rows if name in UNIQUE_KEY_TABLES else rows.distinct()
 
@@ -103,12 +108,16 @@ class Model:
         with order headers, which are partitioned the same way. Orders hold a handful
         of lines each, so ``order_id`` spreads evenly even where products are skewed.
         """
+        if self.prepared:
+            return with_line_amounts(self.raw("order_lines"))
         lines = self.raw("order_lines").repartition("order_id").distinct()
         return with_line_amounts(lines)
 
     @cached_property
     def order_headers(self) -> DataFrame:
         """Distinct order headers, customer ids without trailing blanks."""
+        if self.prepared:
+            return self.raw("order_headers")
         headers = normalise(self.raw("order_headers"), "order_headers")
         return headers.repartition("order_id").distinct()
 
@@ -179,6 +188,27 @@ class Model:
             .join(dims, "product_id")
 
 
+MODEL_MARKER = "_orderlens_model"
+
+
+def _marker_path(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{MODEL_MARKER}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def is_model_folder(spark: SparkSession, root: str) -> bool:
+    """True when ``root`` holds model tables written by the model loader."""
+    fs, path = _marker_path(spark, root)
+    return bool(fs.exists(path))
+
+
+def mark_model_folder(spark: SparkSession, root: str) -> None:
+    """Record that every table under ``root`` is a complete, written model table."""
+    fs, path = _marker_path(spark, root)
+    fs.create(path, False).close()
+
+
 def load_model(spark: SparkSession, root: str) -> Model:
     """The model over the tables stored under ``root``."""
     return Model(spark, root)
