@@ -40,10 +40,17 @@ def _snapshot_sink(folder: str):
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The complete result published by the highest batch id in ``folder``."""
-    published = spark.read.parquet(folder)
-    last = published.agg(F.max("batch")).scalar()
-    return published.where(F.col("batch") == last).drop("batch")
+    """The complete result published by the highest batch id in ``folder``.
+
+    Batch folders are listed from the file system, so only the latest one is read,
+    however many batches the stream has run.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+    return spark.read.parquet(os.path.join(folder, f"batch={max(ids)}"))
 
 
 def _run_complete(df: DataFrame, out_dir: str) -> str:
