@@ -43,10 +43,25 @@ def read_table(spark: SparkSession, root: str, name: str,
     """
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    key = (name, path, _modified(spark, path), declared.json())
+    if key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
+# Tables whose stored schema has been checked, by path and modification time, so a
+# batch of analyses reads each table's footers once rather than once per analysis.
+_CHECKED: set[tuple] = set()
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def stream_source(path: str) -> str:
     """A path the file stream source accepts for ``path``.
 

@@ -70,3 +70,18 @@ def test_input_bytes(spark, small_dir):
     from orderlens.session import input_bytes
     path = os.path.join(small_dir, "order_lines.parquet")
     assert input_bytes(spark, path) == os.path.getsize(path)
+
+
+def test_mistyped_or_missing_column_fails(spark, scratch_dir):
+    import os
+    from orderlens.plans.loading import load_model_tables
+    from orderlens.sources.tables import SchemaMismatch, read_table
+
+    # A made-up shippers table whose id is stored as text and whose phone is missing.
+    spark.createDataFrame([("1", "Carrier A")], "shipper_id string, company_name string") \
+        .write.parquet(os.path.join(scratch_dir, "shippers.parquet"))
+    with pytest.raises(SchemaMismatch, match="shipper_id.*phone|phone.*shipper_id"):
+        read_table(spark, scratch_dir, "shippers")
+    with pytest.raises(Exception):
+        load_model_tables(spark, scratch_dir, os.path.join(scratch_dir, "out"))
+    assert not os.path.exists(os.path.join(scratch_dir, "out"))
