@@ -169,17 +169,17 @@ def classify_order_lines(spark: SparkSession, root: str) -> DataFrame:
     (order_id, product_id) with a different row; ``orphan_order``; ``orphan_product``;
     ``bad_quantity`` (below 1).
 
-    Stored rows are first grouped by all five columns, one row per distinct line with
-    its copy count. That grouping, the key count and the join to order headers all
-    need rows placed by ``order_id``, so the lines shuffle once on that key. The
-    product check is a semi-join against the catalogue's distinct ids, a dimension
-    that adaptive execution broadcasts while small; a product on a large share of the
-    lines never concentrates in one task because lines are placed by order.
+    Stored rows are first grouped by all five columns (copies collapse inside each task
+    before the shuffle), one row per distinct line with its copy count. Rows per key
+    come from a grouped count joined back, so a key with very many distinct rows is
+    split by adaptive skew handling rather than held by one window task. Order and
+    product checks are left joins against distinct id lists.
     """
-    lines = read_table(spark, root, "order_lines").repartition("order_id")
+    lines = read_table(spark, root, "order_lines")
     copies = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("order_id", "product_id"))
-    distinct = copies.withColumn("_key_rows", key_rows)
+    per_key = copies.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_key_rows"))
+    distinct = copies.join(per_key, ["order_id", "product_id"])
     orders = read_table(spark, root, "order_headers").select("order_id").distinct() \
         .withColumn("_has_order", F.lit(True))
     products = read_table(spark, root, "products").select("product_id").distinct() \
@@ -192,10 +192,25 @@ def classify_order_lines(spark: SparkSession, root: str) -> DataFrame:
     # One survivor per distinct line carries the line's own reason; the extra copies of
     # a repeated line are produced from its copy count, never collected per group.
     survivors = flagged.select(*LINE_COLUMNS, first_reason.alias("reason"))
-    extras = flagged.where(F.col("_copies") > 1).select(
-        *LINE_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int")))
-        .alias("_copy")).select(*LINE_COLUMNS, F.lit("duplicate_row").alias("reason"))
-    return survivors.unionByName(extras)
+    return survivors.unionByName(_extra_copies(flagged))
+
+
+def _extra_copies(flagged: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """``_copies - 1`` rows of every repeated line, reason ``duplicate_row``.
+
+    The extra copies are cut into chunks of at most ``chunk`` rows; the chunks are
+    spread over tasks by hash before each is expanded, so a line stored a huge number
+    of times is written by many tasks in parallel.
+    """
+    extra = F.col("_copies") - 1
+    chunks = flagged.where(F.col("_copies") > 1).select(
+        *LINE_COLUMNS, extra.alias("_extra"),
+        F.explode(F.sequence(F.lit(0), ((extra - 1) / chunk).cast("long"))).alias("_chunk"))
+    spread = chunks.repartition("_chunk", "order_id", "product_id")
+    size = F.least(F.lit(chunk).cast("long"), F.col("_extra") - F.col("_chunk") * chunk)
+    return spread.select(*LINE_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), size))
+                         .alias("_n")).select(*LINE_COLUMNS,
+                                              F.lit("duplicate_row").alias("reason"))
 
 
 def quarantine_order_lines(spark: SparkSession, root: str,

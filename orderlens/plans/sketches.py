@@ -21,8 +21,8 @@ def approx_distinct_customers_by_category(spark: SparkSession, root: str,
                                           rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers buying each category (relative error ``rsd``).
 
-    Lines meet their order's customer on ``order_id`` (both sides placed by that key)
-    and the catalogue through a dimension join; the HyperLogLog++ sketch per category
+    Lines meet their order's customer on ``order_id`` and the catalogue through a
+    dimension join; the HyperLogLog++ sketch per category
     is combined map-side.
     """
     m = load_model(spark, root)
@@ -40,8 +40,8 @@ def approx_order_value_quantiles(spark: SparkSession, root: str,
     """Exact order count and approximate median and 90th percentile of order gross
     value per customer country; rank error at most ``1 / accuracy`` of the orders.
 
-    Order values are summed per order first (lines and headers share their placement
-    by ``order_id``), so the quantile sketch sees one value per order.
+    Order values are summed per order first (combined map-side), so the join with
+    headers moves one row per order and the quantile sketch sees one value per order.
     """
     m = load_model(spark, root)
     values = m.order_lines.groupBy("order_id").agg(F.sum("gross").alias("value"))

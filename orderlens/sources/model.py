@@ -103,23 +103,22 @@ class Model:
     def order_lines(self) -> DataFrame:
         """Distinct order lines with their exact amounts.
 
-        Lines are hash-partitioned on ``order_id`` before duplicates are removed, so
-        removing them costs one shuffle and the result is already placed for the join
-        with order headers, which are partitioned the same way. Orders hold a handful
-        of lines each, so ``order_id`` spreads evenly even where products are skewed.
+        Repeats are removed by a grouping on all five columns, which first collapses
+        copies inside each task and only then shuffles by the whole row: a line stored
+        many times, or an order with very many lines, never lands in one task whole.
+        Joins on ``order_id`` then shuffle by that key, where adaptive execution splits
+        any order that turns out skewed.
         """
         if self.prepared:
             return with_line_amounts(self.raw("order_lines"))
-        lines = self.raw("order_lines").repartition("order_id").distinct()
-        return with_line_amounts(lines)
+        return with_line_amounts(self.raw("order_lines").distinct())
 
     @cached_property
     def order_headers(self) -> DataFrame:
         """Distinct order headers, customer ids without trailing blanks."""
         if self.prepared:
             return self.raw("order_headers")
-        headers = normalise(self.raw("order_headers"), "order_headers")
-        return headers.repartition("order_id").distinct()
+        return normalise(self.raw("order_headers"), "order_headers").distinct()
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -85,3 +85,13 @@ def test_mistyped_or_missing_column_fails(spark, scratch_dir):
     with pytest.raises(Exception):
         load_model_tables(spark, scratch_dir, os.path.join(scratch_dir, "out"))
     assert not os.path.exists(os.path.join(scratch_dir, "out"))
+
+
+def test_extra_copies_of_a_hugely_repeated_line(spark):
+    from orderlens.plans.quality import _extra_copies
+    # Made-up lines: one stored 2_501 times, one twice, one once.
+    rows = [(1, 7, 1.5, 2, 0.0, 2501), (2, 7, 1.5, 1, 0.0, 2), (3, 8, 2.0, 1, 0.1, 1)]
+    df = spark.createDataFrame(rows, "order_id bigint, product_id bigint, unit_price float, "
+                                     "quantity smallint, discount float, _copies bigint")
+    got = _extra_copies(df, chunk=1000).groupBy("order_id").count()
+    assert {r.order_id: r["count"] for r in got.collect()} == {1: 2500, 2: 1}
