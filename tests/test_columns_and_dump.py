@@ -95,3 +95,36 @@ def test_extra_copies_of_a_hugely_repeated_line(spark):
                                      "quantity smallint, discount float, _copies bigint")
     got = _extra_copies(df, chunk=1000).groupBy("order_id").count()
     assert {r.order_id: r["count"] for r in got.collect()} == {1: 2500, 2: 1}
+
+
+def test_pair_counts_with_big_orders_match_brute_force(spark, scratch_dir):
+    import itertools
+    import os
+    import random
+    from collections import Counter
+
+    from orderlens.plans.baskets import pair_counts
+
+    # Made-up baskets: many small orders and a few very large ones sharing products.
+    rng = random.Random(5)
+    rows = []
+    for order in range(300):
+        size = 40 if order % 50 == 0 else rng.randint(1, 5)
+        for product in rng.sample(range(60), size):
+            rows.append((order, product, 1.0, 1, 0.0))
+    rows += rows[:30]
+    root = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, "order_id bigint, product_id bigint, unit_price float, "
+                                "quantity smallint, discount float") \
+        .write.parquet(os.path.join(root, "order_lines.parquet"))
+    baskets: dict = {}
+    for order, product, *_ in rows:
+        baskets.setdefault(order, set()).add(product)
+    want = Counter()
+    for products in baskets.values():
+        want.update(itertools.combinations(sorted(products), 2))
+    want = {k: v for k, v in want.items() if v >= 2}
+    for big in (8, 64, None):
+        got = {(r.product_a, r.product_b): r.orders
+               for r in pair_counts(spark, root, 2, big_order=big or 10 ** 9).collect()}
+        assert got == want, big
