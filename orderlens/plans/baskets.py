@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.graph import connected_components
 from orderlens.plans.common import typed
+from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
     kept = baskets.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     kept = kept.join(sizes, "order_id")
-    if min_orders < 2:
+    if min_orders < 2 or sizes.where(F.col("k") > big_order).limit(1).count() == 0:
+        # Without big orders (the usual case) every pair comes from the self-join.
         big_order = None
     small = kept if big_order is None else kept.where(F.col("k") <= big_order)
     small = small.select("order_id", "product_id")
@@ -58,6 +60,9 @@ def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
     sb = shared.select("o1", "o2", F.col("product_id").alias("product_b"))
     in_two_big = sa.join(sb, ["o1", "o2"]).where(F.col("product_a") < F.col("product_b")) \
         .select("product_a", "product_b")
+    # The small-order counts are read twice below; a checkpoint keeps them from being
+    # recomputed.
+    in_small = materialize(in_small)
     candidates = in_small.select("product_a", "product_b").unionByName(in_two_big).distinct()
     # Big orders holding both products of each candidate pair.
     holds_a = candidates.join(big.withColumnRenamed("product_id", "product_a"), "product_a")
