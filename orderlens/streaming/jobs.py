@@ -39,7 +39,7 @@ def _snapshot_sink(folder: str):
     return write
 
 
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
+def _latest(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The complete result published by the highest batch id in ``folder``.
 
     Batch folders are listed from the file system, so only the latest one is read,
@@ -48,6 +48,9 @@ def _latest(spark: SparkSession, folder: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        # No batch has run yet: no input has arrived, so the result has no rows.
+        return spark.createDataFrame([], schema)
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
            if st.isDirectory() and st.getPath().getName().startswith("batch=")]
     return spark.read.parquet(os.path.join(folder, f"batch={max(ids)}"))
@@ -76,7 +79,7 @@ def stream_category_sales(spark: SparkSession, root: str, out_dir: str | None =
     joined = with_line_amounts(lines).join(m.products_with_category(), "product_id")
     agg = joined.groupBy("category_name").agg(F.count(F.lit(1)).alias("lines"),
                                               F.sum("gross").alias("total_sales"))
-    result = _latest(spark, _run_complete(agg, out_dir))
+    result = _latest(spark, _run_complete(agg, out_dir), agg.schema)
     return typed(result, [("category_name", "string"), ("lines", "bigint"),
                           ("total_sales", "decimal(18,2)")]).orderBy("category_name")
 
@@ -90,7 +93,7 @@ def stream_orders_per_day(spark: SparkSession, root: str, out_dir: str | None =
     pairs = headers.where(F.col("order_date").isNotNull()) \
         .select("order_id", "order_date").dropDuplicates(["order_id", "order_date"])
     agg = pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
-    result = _latest(spark, _run_complete(agg, out_dir))
+    result = _latest(spark, _run_complete(agg, out_dir), agg.schema)
     return typed(result, [("order_date", "date"), ("orders", "bigint")]).orderBy("order_date")
 
 
@@ -118,7 +121,7 @@ def stream_shipper_performance(spark: SparkSession, root: str, out_dir: str | No
         F.sum("days_to_ship").alias("ds_sum"), F.count("days_to_ship").alias("ds_n"),
         F.sum("delay_days").alias("dd_sum"), F.count("delay_days").alias("dd_n"),
         F.sum("freight").alias("fr_sum"), F.count("freight").alias("fr_n"))
-    result = _latest(spark, _run_complete(agg, out_dir))
+    result = _latest(spark, _run_complete(agg, out_dir), agg.schema)
     return result.select("ship_via", "company_name", *_mean_cols()).orderBy("ship_via")
 
 

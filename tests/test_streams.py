@@ -94,3 +94,11 @@ def test_append_restart_keeps_input_repeats(spark, odd_dir, scratch_dir):
     got = spark_rows(append_order_lines(spark, odd_dir, target=target, source=incoming))
     want = duck_rows(duck(odd_dir), "SELECT * FROM order_lines")
     assert same(got, want), diff(got, want)
+
+
+def test_stream_with_no_input_yet_gives_no_rows(spark, odd_dir, scratch_dir):
+    incoming = os.path.join(scratch_dir, "empty")
+    os.makedirs(incoming)
+    got = jobs.stream_orders_per_day(spark, odd_dir, out_dir=os.path.join(scratch_dir, "job"),
+                                     source=incoming)
+    assert got.count() == 0 and got.columns == ["order_date", "orders"]
