@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from orderlens.plans import categories, countries, customers, periods, products, staff
+from orderlens.plans import (categories, countries, customers, logistics, periods,
+                             products, staff)
 
 
 def _plan(df) -> str:
@@ -31,6 +32,17 @@ def test_dimension_scans_read_only_used_columns(spark, small_dir):
         assert "quantity_per_unit" not in s and "unit_in_stock" not in s
 
 
+@pytest.mark.parametrize("fn", [customers.orders_without_lines,
+                                logistics.late_shipment_rate_by_supplier])
+def test_key_only_line_reads_scan_only_the_keys(spark, small_dir, fn):
+    schemas = _read_schemas(fn(spark, small_dir))
+    line_scans = [s for s in schemas if "order_id" in s and "required_date" not in s
+                  and "customer_id" not in s]
+    assert line_scans
+    for s in line_scans:
+        assert "quantity" not in s and "unit_price" not in s and "discount" not in s
+
+
 def test_year_comparison_pushes_its_date_range_to_the_scan(spark, small_dir):
     df = periods.yoy_matched_months(spark, small_dir)
     text = _formatted(df)
