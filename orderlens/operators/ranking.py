@@ -62,6 +62,21 @@ def _after_cut(keys: list[tuple[str, bool]], cut: tuple) -> Column:
     return expr
 
 
+def _bucket_of(keys: list[tuple[str, bool]], cuts: list[tuple], lo: int, hi: int) -> Column:
+    """Number of ``cuts`` (ascending) that the row sorts strictly after, known to lie
+    in ``lo..hi``.
+
+    Being after a cut is monotone along the ascending cuts, so a binary search decides
+    the bucket with about log2(len(cuts)) comparisons per row, however many buckets the
+    input needs.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(_after_cut(keys, cuts[mid - 1]), _bucket_of(keys, cuts, mid, hi)) \
+        .otherwise(_bucket_of(keys, cuts, lo, mid - 1))
+
+
 def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: str,
                 rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
     """Add column ``out``: the SQL ``ntile(tiles)`` over all rows ordered by ``keys``.
@@ -93,10 +108,7 @@ def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: st
             if cut not in seen:
                 seen.add(cut)
                 cuts.append(cut)
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(_after_cut(keys, cut), 1).otherwise(0)
-    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
+    with_bucket = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)).cast("int"))
     sizes = {r["_bucket"]: r["count"] for r in with_bucket.groupBy("_bucket").count().collect()}
     offsets, running = {}, 0
     for b in range(len(cuts) + 1):
