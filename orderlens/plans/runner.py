@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,25 +65,39 @@ def _publish(spark: SparkSession, staged: str, final: str) -> None:
         raise IOError(f"could not publish {staged} as {final}")
 
 
+def _write_one(spark: SparkSession, root: str, out_dir: str, name: str,
+               fn: Callable[[SparkSession, str], DataFrame]) -> tuple[str, int]:
+    final = f"{out_dir.rstrip('/')}/{name}"
+    if not _exists(spark, final):
+        staged = f"{out_dir.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+        fn(spark, root).write.mode("errorifexists").parquet(staged)
+        _publish(spark, staged, final)
+    return name, spark.read.parquet(final).count()
+
+
 def run_analyses(spark: SparkSession, root: str, out_dir: str,
-                 analyses: dict[str, Callable[[SparkSession, str], DataFrame]] | None = None
-                 ) -> list[tuple[str, int]]:
-    """Write each analysis to ``out_dir/<name>``; return (name, rows) per analysis.
+                 analyses: dict[str, Callable[[SparkSession, str], DataFrame]] | None = None,
+                 parallel: int = 4) -> list[tuple[str, int]]:
+    """Write each analysis to ``out_dir/<name>``; return (name, rows) per analysis, in
+    the order the analyses are listed.
 
     A result is written under a staging name and renamed into place only once the
     write has committed, so a folder under its final name is always complete. On a
-    rerun after a stop, analyses whose folder exists are not run again. Any failure
-    stops the run.
+    rerun after a stop, analyses whose folder exists are not run again. The analyses
+    are independent, so up to ``parallel`` of them run as concurrent Spark jobs: a
+    small report leaves most of the cluster idle, and its neighbours fill it. The
+    first failure cancels the analyses not yet started and is raised.
     """
-    done = []
-    for name, fn in (analyses or ANALYSES).items():
-        final = f"{out_dir.rstrip('/')}/{name}"
-        if not _exists(spark, final):
-            staged = f"{out_dir.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:8]}"
-            fn(spark, root).write.mode("errorifexists").parquet(staged)
-            _publish(spark, staged, final)
-        done.append((name, spark.read.parquet(final).count()))
-    return done
+    todo = list((analyses or ANALYSES).items())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_write_one, spark, root, out_dir, name, fn)
+                   for name, fn in todo]
+        try:
+            return [f.result() for f in futures]
+        except BaseException:
+            for f in futures:
+                f.cancel()
+            raise
 
 
 def run_all_analyses(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
