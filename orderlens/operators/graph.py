@@ -3,8 +3,9 @@ connected components.
 
 Both iterate DataFrame joins until nothing changes, with the number of rounds growing
 with the logarithm of the longest path (closure) or with the graph's diameter shortened
-by pointer jumping (components). Each round's result is checkpointed so the lineage
-stays one round long and a lost executor costs one round, not the whole loop.
+by pointer jumping (components). Each round's result is written as a table in the
+shared checkpoint folder and read back, so the plan and the lineage stay one round long
+and a lost executor costs one round, not the whole loop.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import materialize
+from orderlens.session import stage_table
 
 
 def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -29,12 +30,12 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = nodes.where(F.col("parent").isNotNull()).join(ids, "parent", "left_semi") \
         .select(F.col("node"), F.col("parent").alias("anc"))
     selves = nodes.select("node", F.col("node").alias("anc"))
-    closure = materialize(selves.unionByName(edges).distinct())
+    closure = stage_table(selves.unionByName(edges).distinct())
     size = closure.count()
     for _ in range(max_rounds):
         right = closure.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"))
         longer = closure.join(right, "anc").select("node", F.col("anc2").alias("anc"))
-        grown = materialize(closure.unionByName(longer).distinct())
+        grown = stage_table(closure.unionByName(longer).distinct())
         new_size = grown.count()
         closure = grown
         if new_size == size:
@@ -54,22 +55,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr")) \
         .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr"))) \
         .distinct()
-    both = materialize(both)
-    labels = materialize(both.groupBy("node").agg(
+    both = stage_table(both)
+    labels = stage_table(both.groupBy("node").agg(
         F.least(F.min("nbr"), F.first("node")).alias("label")))
     for _ in range(max_rounds):
         nbr_labels = both.join(labels.select(F.col("node").alias("nbr"),
                                              F.col("label").alias("nl")), "nbr") \
             .groupBy("node").agg(F.min("nl").alias("nl"))
         step = labels.join(nbr_labels, "node", "left") \
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            .select("node", F.col("label").alias("old"),
+                    F.least("label", F.coalesce("nl", "label")).alias("label"))
         jump = step.join(step.select(F.col("node").alias("label"),
                                      F.col("label").alias("ll")), "label", "left") \
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = materialize(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
+            .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        # The previous label travels with each node, so the change check below scans
+        # the written round instead of joining it to the previous one.
+        jump = stage_table(jump)
+        changed = jump.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jump.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError("connected components did not converge; raise max_rounds")

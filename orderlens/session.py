@@ -78,6 +78,30 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stage_table(df):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Like a checkpoint, the result no longer depends on the plan that made it, and a lost
+    executor costs a re-read. Unlike Spark's checkpoint, which keeps the plan that made
+    it for statistics, the table read back carries no plan at all, so a loop that feeds
+    each round's result into the next, often more than once, plans in constant time
+    per round instead of time that doubles each round.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("iterative jobs need spark.checkpoint.dir on shared storage")
+        import tempfile
+        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="orderlens-checkpoint-"))
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for the results of one run of job ``name``.
 
