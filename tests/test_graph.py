@@ -44,3 +44,25 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == _union_find(edges)
+
+
+def _ancestors(parents):
+    out = set()
+    for node in parents:
+        seen, cur = set(), node
+        while cur is not None and cur in parents and cur not in seen:
+            seen.add(cur)
+            out.add((node, cur))
+            cur = parents[cur]
+    return out
+
+
+def test_ancestor_closure_matches_walking_up(spark):
+    from orderlens.operators.graph import ancestor_closure
+
+    # A chain 40 deep, a three-node cycle, a parent naming no node, and roots.
+    parents = {i: (i - 1 if i > 1 else None) for i in range(1, 41)}
+    parents.update({100: 101, 101: 102, 102: 100, 200: 999, 300: None, 301: 300})
+    df = spark.createDataFrame(list(parents.items()), "node long, parent long")
+    got = {(r["node"], r["anc"]) for r in ancestor_closure(df).collect()}
+    assert got == _ancestors(parents)
