@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.session import stage_table
 
 
-def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_closure(nodes: DataFrame) -> DataFrame:
     """All (node, ancestor) pairs of a parent table, the node itself included.
 
     ``nodes`` has columns ``node`` (unique) and ``parent`` (NULL, or a node id; a parent
@@ -32,7 +32,7 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     selves = nodes.select("node", F.col("node").alias("anc"))
     closure = stage_table(selves.unionByName(edges).distinct())
     size = closure.count()
-    for _ in range(max_rounds):
+    while True:
         right = closure.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"))
         longer = closure.join(right, "anc").select("node", F.col("anc2").alias("anc"))
         grown = stage_table(closure.unionByName(longer).distinct())
@@ -41,41 +41,43 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         if new_size == size:
             return closure
         size = new_size
-    raise RuntimeError("ancestor closure did not converge; raise max_rounds")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: (node, component = smallest node id).
 
-    ``edges`` has columns ``src`` and ``dst`` (undirected). Each round a node takes the
-    smallest label among itself and its neighbours (a grouped minimum, combined
-    map-side, so a node with very many neighbours costs no more than its partial
-    minima), then jumps to its label's label. Stops when no label changes.
+    ``edges`` has columns ``src`` and ``dst`` (undirected; rows with a null end are passed
+    over). Each round every node moves to the node in its neighbourhood, itself included,
+    that comes first in an order drawn anew for the round, then once more to where that one
+    went. Links that end up inside one node vanish and the rest are merged, so the graph
+    shrinks by a constant factor each round whatever its shape: cliques and stars take one
+    or two rounds, a chain as many as the logarithm of its length.
     """
-    both = edges.select(F.col("src").alias("node"), F.col("dst").alias("nbr")) \
-        .unionByName(edges.select(F.col("dst").alias("node"), F.col("src").alias("nbr"))) \
-        .distinct()
-    both = stage_table(both)
-    labels = stage_table(both.groupBy("node").agg(
-        F.least(F.min("nbr"), F.first("node")).alias("label")))
-    for _ in range(max_rounds):
-        nbr_labels = both.join(labels.select(F.col("node").alias("nbr"),
-                                             F.col("label").alias("nl")), "nbr") \
-            .groupBy("node").agg(F.min("nl").alias("nl"))
-        step = labels.join(nbr_labels, "node", "left") \
-            .select("node", F.col("label").alias("old"),
-                    F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = step.join(step.select(F.col("node").alias("label"),
-                                     F.col("label").alias("ll")), "label", "left") \
-            .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        # The previous label travels with each node, so the change check below scans
-        # the written round instead of joining it to the previous one.
-        jump = stage_table(jump)
-        changed = jump.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge; raise max_rounds")
+    edges = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")) \
+        .where("a is not null and b is not null")
+    links = stage_table(edges.where("a != b").select(F.least("a", "b").alias("a"),
+                                                     F.greatest("a", "b").alias("b")).distinct())
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    where = stage_table(ends.select("node", F.col("node").alias("at")))
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        near = links.select("a", "b").union(links.select("b", "a"))
+        order = F.xxhash64(F.lit(turn), F.col("b"))
+        first = near.groupBy("a").agg(F.min_by("b", order).alias("b"), F.min(order).alias("h"))
+        own = F.xxhash64(F.lit(turn), F.col("a"))
+        step = stage_table(first.select("a", F.when(F.col("h") < own, F.col("b"))
+                                        .otherwise(F.col("a")).alias("to")))
+        then = step.select(F.col("a").alias("to"), F.col("to").alias("next"))
+        move = stage_table(step.join(then, "to").select("a", F.col("next").alias("to")))
+        other = move.select(F.col("a").alias("b"), F.col("to").alias("b_to"))
+        moved = links.join(move, "a").join(other, "b").where("to != b_to")
+        links = stage_table(moved.select(F.least("to", "b_to").alias("a"),
+                                         F.greatest("to", "b_to").alias("b")).distinct())
+        where = stage_table(where.join(move.select(F.col("a").alias("at"), "to"), "at", "left")
+                            .select("node", F.coalesce("to", "at").alias("at")))
+    smallest = where.groupBy("at").agg(F.min("node").alias("component"))
+    return where.join(smallest, "at").select("node", "component")
 
 
 __all__ = ["ancestor_closure", "connected_components"]
