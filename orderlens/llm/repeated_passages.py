@@ -28,7 +28,6 @@ from orderlens.session import stage_table
 
 LENGTH = 200
 _MAX_RUN = 1 << 15
-_LISTED_DOCS = 300_000  # documents whose runs may be sent to every task
 _RNG = np.random.default_rng(17)
 _BYTES = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _MIX, _OWN = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -134,8 +133,12 @@ _NEWS = (1 << 62)
 
 def _listed(runs: DataFrame) -> DataFrame:
     """The runs of each document in one row."""
+    return stage_table(_collected(runs))
+
+
+def _collected(runs: DataFrame) -> DataFrame:
     packed = F.shiftleft("start", 16) + F.col("count")
-    return stage_table(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(packed)).alias("runs")))
+    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(packed)).alias("runs"))
 
 
 def _unpack(runs) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +147,8 @@ def _unpack(runs) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, runs) for documents with repeated windows. ``texts`` has unique ``doc_id`` and
-    ``text``; a run packs its first window and, in the low 16 bits, their number."""
+    """(doc_id, stretches) for documents with repeated windows: the stretches of bytes that
+    these cover, apart and in order, each as its start and, in the low 32 bits, its end."""
     def parts(row):
         return window_runs(row.text.encode(), length)
 
@@ -165,7 +168,8 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                                 doc, s, n, a))
             yield pd.DataFrame(out, columns=["key", "content", "doc_id", "start", "count", "again"])
 
-    runs = stage_table(join_ids(texts, shared, "doc_id", "inner", _LISTED_DOCS).mapInPandas(
+    # Most documents have such runs, so this list is never short: both sides are shuffled.
+    runs = stage_table(texts.join(shared.hint("shuffle_hash"), "doc_id").mapInPandas(
         contents, "key long, content long, doc_id long, start long, count long, again boolean"))
     place = F.struct("doc_id", "start")
     equal = runs.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(place).alias("first"))
@@ -183,9 +187,20 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         at = np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
         return hashes[at], at, np.ones(len(at), np.int64), np.zeros(len(at), bool)
 
-    edges = _recurring(join_ids(texts, _listed(judged.where("open")), "doc_id", "inner",
-                                _LISTED_DOCS), windows)
-    return _listed(judged.where("whole").select("doc_id", "start", "count").unionByName(edges))
+    edges = _recurring(join_ids(texts, _listed(judged.where("open")), "doc_id", "inner"), windows)
+
+    @F.pandas_udf("array<long>")
+    def merged(lists: pd.Series) -> pd.Series:
+        out = []
+        for runs in lists:
+            start, count = _unpack(runs)
+            end = np.maximum.accumulate(start + count + length - 1)
+            new = np.r_[True, start[1:] > end[:-1]]
+            out.append(start[new] << 32 | end[np.r_[new[1:], True]])
+        return pd.Series(out)
+
+    found = judged.where("whole").select("doc_id", "start", "count").unionByName(edges)
+    return stage_table(_collected(found).select("doc_id", merged("runs").alias("stretches")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = False,
@@ -206,20 +221,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
-                text = text.encode()
-                start, count = _unpack(runs)
-                change = np.zeros(len(text) + 1, np.int64)
-                np.add.at(change, start, 1)
-                np.add.at(change, start + count + length - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                row = (doc, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
+            for doc, text, stretches in zip(batch["id"], batch["text"], batch["stretches"]):
+                text, parts, at = text.encode(), [], 0
+                spans = [] if stretches is None else [divmod(int(x), 1 << 32) for x in stretches]
+                for start, end in spans:
+                    parts.append(text[at:start])
+                    at = end
+                kept = b"".join([*parts, text[at:]])
+                row = (doc, len(text), len(text) - len(kept), len(spans),
+                       hashlib.sha256(kept).hexdigest())
                 rows.append((*row, kept) if with_text else row)
             yield pd.DataFrame(rows, columns=names)
 
-    return join_ids(texts, found, "doc_id", "left", _LISTED_DOCS).mapInPandas(
+    return join_ids(texts, found, "doc_id", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
              + ", kept binary" * with_text)
 

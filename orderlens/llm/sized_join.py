@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_VALUES = 2_000_000
 
 
-def join_ids(docs: DataFrame, ids: DataFrame, on: str | list[str], how: str,
-             most: int = BROADCAST_ROWS) -> DataFrame:
-    """Joins ``docs`` with a stored table of narrow rows. The table goes to every task if a
-    count shows that it has at most ``most`` rows; else both sides are shuffled."""
-    small = ids.count() <= most
-    return docs.join(F.broadcast(ids) if small else ids, on, how)
+def join_ids(docs: DataFrame, ids: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Joins ``docs`` with a stored table of narrow rows. The table goes to every task only if
+    a count of its rows and of the values in their arrays shows at most ``BROADCAST_VALUES``;
+    else both sides are shuffled."""
+    arrays = [F.coalesce(F.size(f.name), F.lit(0)) for f in ids.schema
+              if isinstance(f.dataType, ArrayType)]
+    values = ids.agg(F.sum(sum(arrays, F.lit(1)))).first()[0] or 0
+    return docs.join(F.broadcast(ids) if values <= BROADCAST_VALUES else ids, on, how)
