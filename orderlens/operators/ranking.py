@@ -48,17 +48,20 @@ def tile_of_position(position: Column, total: int, tiles: int) -> Column:
 def _after_cut(keys: list[tuple[str, bool]], cut: tuple) -> Column:
     """True where the row's composite key sorts strictly after ``cut``.
 
-    ``keys`` lists (column, descending); key columns must not be NULL.
+    ``keys`` lists (column, descending); NULL counts as smaller than any value.
     """
     expr = None
     for i in reversed(range(len(keys))):
         name, desc = keys[i]
         value = F.lit(cut[i])
-        later = (F.col(name) < value) if desc else (F.col(name) > value)
+        if cut[i] is None:
+            later = F.lit(False) if desc else F.col(name).isNotNull()
+        else:
+            later = F.coalesce(F.col(name) < value if desc else F.col(name) > value, F.lit(desc))
         if expr is None:
             expr = later
         else:
-            expr = later | ((F.col(name) == value) & expr)
+            expr = later | (F.col(name).eqNullSafe(value) & expr)
     return expr
 
 
@@ -81,8 +84,8 @@ def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: st
                 rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
     """Add column ``out``: the SQL ``ntile(tiles)`` over all rows ordered by ``keys``.
 
-    ``keys`` is a list of (column, descending) whose combined value is unique and never
-    NULL (end it with a unique id). An unpartitioned window would send every row to one
+    ``keys`` is a list of (column, descending) whose combined value is unique (end it with
+    a unique id). NULL counts as smaller than any value. An unpartitioned window would send every row to one
     task; instead rows are cut into ordered buckets of about ``rows_per_bucket`` rows at
     cut points sampled once, each bucket is numbered on its own, and the sizes of the
     earlier buckets give every row its global position. Cut points are literals, so the
@@ -98,7 +101,7 @@ def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: st
         # A bounded sample (about 32 rows per bucket) reaches the driver, never the data.
         want = min(total, buckets * 32)
         sample = df.select(*[c for c, _ in keys]).sample(False, min(1.0, 2.0 * want / total),
-                                                         seed).limit(want * 2).collect()
+                                                         seed).collect()
         signed = sorted(sample, key=lambda r: tuple(_sort_key(r[c], d) for c, d in keys))
         step = len(signed) / buckets
         picks = [signed[int(step * i)] for i in range(1, buckets) if int(step * i) < len(signed)]
@@ -123,7 +126,13 @@ def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: st
 
 
 def _sort_key(value, descending: bool):
-    """Driver-side sort key matching Spark's order for one non-NULL key column."""
+    """Driver-side sort key matching Spark's order for one key column."""
+    if value is None:
+        return (descending, 0)
+    return (not descending, _value_key(value, descending))
+
+
+def _value_key(value, descending: bool):
     if descending:
         if isinstance(value, (int, float)) or hasattr(value, "as_tuple"):
             return -value

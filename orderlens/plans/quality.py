@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.plans.common import typed
+from orderlens.session import run_folder
 from orderlens.sources.schemas import (FOREIGN_KEYS, LENGTH_LIMITS, MODEL_TABLES,
                                        PADDED_COLUMNS, PRIMARY_KEYS, REQUIRED_COLUMNS,
                                        SCHEMAS)
@@ -217,22 +218,20 @@ def quarantine_order_lines(spark: SparkSession, root: str,
                            out_dir: str | None = None) -> DataFrame:
     """Quarantined order lines (the five stored columns and a reason).
 
-    With ``out_dir``, the classification is written once to ``out_dir/classified``
-    and split from there into ``out_dir/clean`` (the five columns) and
+    The classification is written once to ``out_dir/classified``, in a new folder of
+    this run if none is given, and split from there into ``out_dir/clean`` (the five columns) and
     ``out_dir/quarantined`` (with ``reason``); the returned frame reads the written
     quarantine. Clean plus quarantined rows always equal the stored rows.
     """
-    classified = classify_order_lines(spark, root)
-    if out_dir is not None:
-        staged = os.path.join(out_dir, "classified")
-        classified.write.mode("errorifexists").parquet(staged)
-        classified = spark.read.parquet(staged)
-        classified.where(F.col("reason").isNull()).select(*LINE_COLUMNS) \
-            .write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
-        classified.where(F.col("reason").isNotNull()) \
-            .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantined"))
-        classified = spark.read.parquet(os.path.join(out_dir, "quarantined"))
-    out = classified.where(F.col("reason").isNotNull())
+    out_dir = out_dir or run_folder(spark, "quarantine")
+    staged = os.path.join(out_dir, "classified")
+    classify_order_lines(spark, root).write.mode("errorifexists").parquet(staged)
+    classified = spark.read.parquet(staged)
+    classified.where(F.col("reason").isNull()).select(*LINE_COLUMNS) \
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
+    classified.where(F.col("reason").isNotNull()) \
+        .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantined"))
+    out = spark.read.parquet(os.path.join(out_dir, "quarantined"))
     return typed(out, [("order_id", "bigint"), ("product_id", "bigint"),
                        ("unit_price", "float"), ("quantity", "smallint"),
                        ("discount", "float"), ("reason", "string")])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces small
@@ -52,27 +50,27 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         return sc.getCheckpointDir() or current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """Where jobs put what they must read again if the session names no folder for it."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orderlens"
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint before it is read again.
 
     The checkpoint goes to the cluster's shared ``spark.checkpoint.dir``, so a lost
     executor costs a re-read of the checkpoint, not a recomputation from the source.
-    A local session without a checkpoint folder gets a fresh one under the system's
-    temporary folder; on a cluster without one the plan is returned as it is and is
-    recomputed when read again, which is slower but gives the same rows.
+    A session without a checkpoint folder gets one in its warehouse, which all executors
+    share.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
-        if not sc.master.startswith("local"):
-            return df
-        import tempfile
-        checkpoint_dir(spark, tempfile.mkdtemp(prefix="orderlens-checkpoint-"))
+        checkpoint_dir(spark, _shared_folder(spark))
     elif not sc.getCheckpointDir():
         checkpoint_dir(spark)
     return df.checkpoint(eager=True)
@@ -93,10 +91,7 @@ def stage_table(df):
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        if not sc.master.startswith("local"):
-            raise ValueError("iterative jobs need spark.checkpoint.dir on shared storage")
-        import tempfile
-        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="orderlens-checkpoint-"))
+        base = checkpoint_dir(spark, _shared_folder(spark))
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -106,9 +101,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for the results of one run of job ``name``.
 
     The base is the session setting ``spark.orderlens.output.dir`` when present, else
-    an ``outputs`` folder beside the shared checkpoint folder. A local session with
-    neither gets one under the system's temporary folder; a cluster session with
-    neither is an error, as results must land on shared storage.
+    an ``outputs`` folder beside the shared checkpoint folder or, failing both, in the
+    session's warehouse: results must land on shared storage.
     """
     import uuid
 
@@ -118,11 +112,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
         ckpt = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
         if ckpt:
             base = ckpt.rstrip("/") + "/outputs"
-        elif sc.master.startswith("local"):
-            import tempfile
-            base = tempfile.mkdtemp(prefix="orderlens-out-")
         else:
-            raise ValueError("set spark.orderlens.output.dir or spark.checkpoint.dir")
+            base = _shared_folder(spark) + "/outputs"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -73,8 +73,16 @@ def stream_source(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Table ``name``'s files under ``path`` as a stream with the declared schema."""
+def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name``'s files under ``path`` as a stream with the declared schema.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` of them at most.
+    """
     schema = SCHEMAS[name]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(stream_source(path)).select(*schema.fieldNames())
+    # State may hold every distinct row: on local disk, not in the executors' heaps.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_source(path)).select(*schema.fieldNames())

@@ -66,7 +66,7 @@ def _run_complete(df: DataFrame, out_dir: str) -> str:
 
 
 def stream_category_sales(spark: SparkSession, root: str, out_dir: str | None = None,
-                          source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running distinct line count and gross sales per category over streamed lines.
 
     Repeats are dropped in state before the catalogue join; the product and category
@@ -85,7 +85,7 @@ def stream_category_sales(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def stream_orders_per_day(spark: SparkSession, root: str, out_dir: str | None = None,
-                          source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running distinct orders per order date; late rows update their date's count."""
     out_dir = out_dir or run_folder(spark, "stream_orders_per_day")
     headers = read_stream(spark, source or table_path(root, "order_headers"),
@@ -99,7 +99,7 @@ def stream_orders_per_day(spark: SparkSession, root: str, out_dir: str | None =
 
 def stream_shipper_performance(spark: SparkSession, root: str, out_dir: str | None = None,
                                source: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Running mean shipping days, delay and freight per carrier over streamed headers.
 
     The state holds sums and counts; the rounded means are computed from them when the
@@ -127,7 +127,7 @@ def stream_shipper_performance(spark: SparkSession, root: str, out_dir: str | No
 
 def stream_dedup_order_lines(spark: SparkSession, root: str, out_dir: str | None = None,
                              source: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Write each distinct order line once to a Parquet sink as lines stream in.
 
     The file sink commits each batch in its log, and the deduplication state is

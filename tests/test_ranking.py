@@ -25,3 +25,15 @@ def test_exact_ntile_matches_a_global_window(spark, tiles, rows_per_bucket):
 def test_exact_ntile_of_no_rows(spark):
     df = spark.createDataFrame([], "id long, a int")
     assert exact_ntile(df, [("a", False), ("id", False)], 4, "t").collect() == []
+
+
+def test_exact_ntile_orders_nulls_alike_in_one_and_many_buckets(spark):
+    rows = [(i, None if i % 5 == 0 else i % 17, None if i % 7 == 0 else float(i % 3))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, a int, b double")
+    keys = [("a", False), ("b", True), ("id", False)]
+    order = Window.orderBy(F.col("a").asc(), F.col("b").desc(), F.col("id").asc())
+    want = sorted(df.select("id", F.ntile(6).over(order)).collect())
+    for rows_per_bucket in (20, 1000):
+        got = exact_ntile(df, keys, 6, "t", rows_per_bucket=rows_per_bucket)
+        assert sorted(got.select("id", "t").collect()) == want

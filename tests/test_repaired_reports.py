@@ -1,0 +1,40 @@
+"""Orders stored with several header versions count once; quarantine writes what it splits."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from orderlens.plans import logistics, models, quality
+from orderlens.sources.model import load_model
+
+
+def test_quarantine_writes_both_parts(spark, odd_dir, scratch_dir):
+    returned = quality.quarantine_order_lines(spark, odd_dir, scratch_dir)
+    clean = spark.read.parquet(os.path.join(scratch_dir, "clean"))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "quarantined"))
+    stored = spark.read.parquet(os.path.join(odd_dir, "order_lines.parquet"))
+    assert returned.count() == bad.count() > 0
+    both = clean.unionByName(bad.select(*clean.columns))
+    assert both.exceptAll(stored.select(*clean.columns)).isEmpty()
+    assert both.count() == stored.count()
+
+
+def test_carrier_orders_count_header_versions_once(spark, odd_dir):
+    m = load_model(spark, odd_dir)
+    want = m.order_headers.where("shipped_date is not null") \
+        .join(m.order_lines.select("order_id").distinct(), "order_id") \
+        .groupBy("ship_via").agg(F.countDistinct("order_id").alias("n"))
+    got = {r["ship_via"]: r["orders"] for r in
+           logistics.freight_share_by_shipper(spark, odd_dir).collect()}
+    assert {r["ship_via"]: r["n"] for r in want.collect() if r["ship_via"] in got} == got
+
+
+def test_overdue_open_orders_are_late(spark, small_dir):
+    m = load_model(spark, small_dir)
+    today = m.order_headers.agg(F.greatest(F.max("order_date"), F.max("shipped_date"))).first()[0]
+    scored = models.late_shipment_classifier(spark, small_dir)
+    overdue = scored.where(F.col("required_date") < F.lit(today))
+    assert overdue.count() > 0
+    assert overdue.where("not predicted_late or late_probability < 1").isEmpty()
