@@ -9,7 +9,7 @@ Texts that only share a passage drop out there, and what is left is verified on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -66,23 +66,22 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(summarize, "doc_id long, size long, digest string")
 
 
-def _promising(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Ids of documents that share enough prefix tokens with others to have a similar one.
+def _matches(docs: DataFrame, sets_of: Callable) -> DataFrame:
+    """(doc_id, size, matches): how many tokens each document shares with any other one.
 
-    A token that recurs within a batch of documents leaves it once, so a token of very many
+    ``sets_of`` gives, for a batch of rows, the size of each set and the tokens to look at. A token that recurs within a batch of documents leaves it once, so a token of very many
     documents never gathers their rows in one task.
     """
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            parts = [s[:prefix_length(len(s), percent)] for s in sets]
+            sizes, parts = sets_of(batch)
             tokens = np.concatenate([*parts, np.zeros(0, np.uint64)])
             doc = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
             unique, first, place, count = np.unique(tokens, return_index=True, return_counts=True,
                                                     return_inverse=True)
             known = np.bincount(doc, weights=count[place] > 1, minlength=len(parts))
             ids = batch["doc_id"].to_numpy()
-            sizes = np.array([len(s) for s in sets], np.int64)
+            sizes = np.array(sizes, np.int64)
             alone = count == 1
             yield pd.DataFrame({"token": unique.view(np.int64),
                                 "doc_id": np.where(alone, ids[doc[first]], 0),
@@ -97,12 +96,20 @@ def _promising(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = F.expr("count_if(known = 0) over (partition by token)")
     spread = F.expr("max(size) over (partition by token) = -1 or "
                     "min(size) over (partition by token) = -1")
-    matched = rows.withColumn("shared", (shared > 1) | spread) \
+    return rows.withColumn("shared", (shared > 1) | spread) \
         .where("size >= 0 and (known > 0 or shared)") \
         .groupBy("doc_id", "size").agg(F.sum(F.when(F.col("known") > 0, F.col("known"))
                                              .otherwise(1)).alias("matches"))
+
+
+def _promising(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Ids of documents that share enough prefix tokens with others to have a similar one."""
+    def prefixes(batch):
+        sets = [shingle_set(t, words) for t in batch["text"]]
+        return [len(s) for s in sets], [s[:prefix_length(len(s), percent)] for s in sets]
+
     least = F.expr(f"1 + floor(ceil({percent} * size / 100) / 10)")
-    return matched.where(F.col("matches") >= least).select("doc_id")
+    return _matches(docs, prefixes).where(F.col("matches") >= least).select("doc_id")
 
 
 def _own_keys(ids: np.ndarray) -> np.ndarray:
@@ -110,10 +117,10 @@ def _own_keys(ids: np.ndarray) -> np.ndarray:
         return (ids.astype(np.uint64) * _ODD[20] ^ _ODD[21]).view(np.int64)
 
 
-def _hub_pairs(postings: DataFrame, turn: int) -> DataFrame:
-    """For each token of many documents in several components, the pairs of one of them, the
-    same for most tokens, with the others: enough to link a large group of near copies."""
-    place = F.xxhash64(F.lit(turn), F.col("doc_id"))
+def _hub_pairs(postings: DataFrame) -> DataFrame:
+    """For each token of many documents in several components, the pairs of the one that has
+    least of its own with the others: enough to link a large group of near copies."""
+    place = F.struct((F.col("size") - F.col("matches")) / F.col("size"), F.xxhash64("doc_id"))
     groups = stage_table(postings.groupBy("token").agg(
         F.min_by(F.struct("doc_id", "component"), place).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -121,23 +128,29 @@ def _hub_pairs(postings: DataFrame, turn: int) -> DataFrame:
         .where(f"low != high and members > {SMALL_GROUP}").select("token", "hub"))
     return postings.join(groups, "token").where("hub.component != component") \
         .groupBy(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"), "size") \
-        .agg(F.count("*").alias("matches")).where("matches > size / 10").select("a", "b")
+        .agg(F.count("*").alias("common")).where("common > size / 10").select("a", "b")
 
 
 def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that share as many tokens as similar sets must."""
+    """All pairs in different components that share as many tokens as similar sets must.
+
+    What a document shares with no other one at all belongs to no intersection. That alone
+    rules out most pairs within a group of near copies that the hub did not link.
+    """
     split = postings.groupBy("token").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high")).where("low != high")
     live = stage_table(postings.join(stage_table(split.select("token")), "token"))
     other = live.select("token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"),
-                        F.col("component").alias("b_component"))
+                        F.col("component").alias("b_component"), F.col("matches").alias("b_matches"))
+    both = F.least("matches", "b_matches")
     smaller = F.least("size", "b_size")
     return live.join(other, "token") \
         .where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("b_component"))
-               & (smaller * 100 >= F.greatest("size", "b_size") * percent)) \
+               & (smaller * 100 >= F.greatest("size", "b_size") * percent)
+               & (both * 100 >= (F.col("size") + F.col("b_size") - both) * percent)) \
         .groupBy(F.col("doc_id").alias("a"), "b", smaller.alias("smaller")) \
-        .agg(F.count("*").alias("matches")) \
-        .where(F.col("matches") > F.floor(F.col("smaller") / 5)).select("a", "b")
+        .agg(F.count("*").alias("common")) \
+        .where(F.col("common") > F.floor(F.col("smaller") / 5)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,16 +187,21 @@ def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
 
     sets = stage_table(close.mapInPandas(
         tokens, "doc_id long, size long, tokens binary, prefix array<long>"))
-    postings = sets.select(F.explode("prefix").alias("token"), "doc_id", "size")
-    links = None
-    known = postings.withColumn("component", F.col("doc_id"))
-    for turn in (1, 2):
-        found = stage_table(_verified(stage_table(_hub_pairs(known, turn)), sets, percent))
-        links = found if links is None else links.unionByName(found)
-        parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        parts = stage_table(parts.select(F.col("node").alias("doc_id"), "component"))
-        known = join_ids(postings, parts, "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
+
+    def whole(batch):
+        tokens = [np.frombuffer(t, np.uint64) for t in batch["tokens"]]
+        return [len(t) for t in tokens], tokens
+
+    shared = stage_table(_matches(sets.select("doc_id", "tokens"), whole)
+                         .where(F.col("matches") * 100 >= F.col("size") * percent).drop("size"))
+    postings = join_ids(sets, shared, "doc_id", "inner").select(
+        F.explode("prefix").alias("token"), "doc_id", "size", "matches")
+    alone = postings.withColumn("component", F.col("doc_id"))
+    links = stage_table(_verified(stage_table(_hub_pairs(alone)), sets, percent))
+    parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    parts = stage_table(parts.select(F.col("node").alias("doc_id"), "component"))
+    known = join_ids(postings, parts, "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
     return links.unionByName(stage_table(_verified(stage_table(_all_pairs(known, percent)),
                                                    sets, percent)))
 
