@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.sized_join import join_ids
@@ -117,10 +117,10 @@ def _own_keys(ids: np.ndarray) -> np.ndarray:
         return (ids.astype(np.uint64) * _ODD[20] ^ _ODD[21]).view(np.int64)
 
 
-def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """For each token of many documents in several components, the pairs of the one that has
-    least of its own with the others: enough to link a large group of near copies."""
-    place = F.struct((F.col("size") - F.col("matches")) / F.col("size"), F.xxhash64("doc_id"))
+def _hub_pairs(postings: DataFrame, least: Column) -> DataFrame:
+    """For each token of many documents in several components, the pairs of the one that comes
+    first by ``least`` with the others: enough to link a large group of near copies."""
+    place = F.struct(least, F.xxhash64("doc_id"))
     groups = stage_table(postings.groupBy("token").agg(
         F.min_by(F.struct("doc_id", "component"), place).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -134,15 +134,20 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
 def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """All pairs in different components that share as many tokens as similar sets must.
 
-    What a document shares with no other one at all belongs to no intersection. That alone
-    rules out most pairs within a group of near copies that the hub did not link.
+    What a document shares with no other one at all belongs to no intersection. Two documents
+    that were compared with the same hub share no more of its tokens than either has, and
+    beyond these only tokens that each shares with others. This rules out nearly all pairs
+    within a group of near copies that the hub did not link.
     """
     split = postings.groupBy("token").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high")).where("low != high")
     live = stage_table(postings.join(stage_table(split.select("token")), "token"))
     other = live.select("token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"),
-                        F.col("component").alias("b_component"), F.col("matches").alias("b_matches"))
-    both = F.least("matches", "b_matches")
+                        F.col("component").alias("b_component"), F.col("matches").alias("b_matches"), F.col("hub").alias("b_hub"),
+                        F.col("of_hub").alias("b_of_hub"))
+    beyond = F.least(F.col("matches") - F.col("of_hub"), F.col("b_matches") - F.col("b_of_hub"))
+    both = F.when(F.col("hub") == F.col("b_hub"), F.least("of_hub", "b_of_hub")
+                  + F.greatest(beyond, F.lit(0))).otherwise(F.least("matches", "b_matches"))
     smaller = F.least("size", "b_size")
     return live.join(other, "token") \
         .where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("b_component"))
@@ -153,21 +158,30 @@ def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .where(F.col("common") > F.floor(F.col("smaller") / 5)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs with the size of their whole sets' intersection, and whether it links them."""
+    @F.pandas_udf("long")
+    def intersection(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64),
+                                             assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("b_tokens"))
-    return pairs.join(left, "a").join(right, "b").where(similar("a_tokens", "b_tokens")) \
-        .select("a", "b")
+    left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("a_tokens"),
+                       F.col("size").alias("a_size"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("b_tokens"),
+                        F.col("size").alias("b_size"))
+    found = pairs.join(left, "a").join(right, "b") \
+        .select("a", "b", "a_size", "b_size", intersection("a_tokens", "b_tokens").alias("common"))
+    union = F.col("a_size") + F.col("b_size") - F.col("common")
+    return stage_table(found.withColumn("linked", F.col("common") * 100 >= union * percent))
+
+
+def _nearest_hubs(compared: DataFrame) -> DataFrame:
+    """(doc_id, hub, of_hub): the hub each document shares most tokens with, and how many; a
+    hub is its own."""
+    rows = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("hub"), "common").union(
+        compared.select("a", "a", "a_size"))
+    return stage_table(rows.groupBy("doc_id").agg(F.max_by("hub", "common").alias("hub"),
+                                                  F.max("common").alias("of_hub")))
 
 
 def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -196,14 +210,19 @@ def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
                          .where(F.col("matches") * 100 >= F.col("size") * percent).drop("size"))
     postings = join_ids(sets, shared, "doc_id", "inner").select(
         F.explode("prefix").alias("token"), "doc_id", "size", "matches")
-    alone = postings.withColumn("component", F.col("doc_id"))
-    links = stage_table(_verified(stage_table(_hub_pairs(alone)), sets, percent))
-    parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    parts = stage_table(parts.select(F.col("node").alias("doc_id"), "component"))
-    known = join_ids(postings, parts, "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    return links.unionByName(stage_table(_verified(stage_table(_all_pairs(known, percent)),
-                                                   sets, percent)))
+    known, compared = postings.withColumn("component", F.col("doc_id")), None
+    # The original of a group of copies shares most tokens and has fewest of its own.
+    for least in (-F.col("matches"), (F.col("size") - F.col("matches")) / F.col("size")):
+        found = _compared(stage_table(_hub_pairs(known, least)), sets, percent)
+        compared = found if compared is None else compared.unionByName(found)
+        links = compared.where("linked").select("a", "b")
+        parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        parts = stage_table(parts.select(F.col("node").alias("doc_id"), "component"))
+        known = join_ids(postings, parts, "doc_id", "left") \
+            .withColumn("component", F.coalesce("component", "doc_id"))
+    known = join_ids(known, _nearest_hubs(compared), "doc_id", "left")
+    rest = _compared(stage_table(_all_pairs(known, percent)), sets, percent)
+    return links.unionByName(rest.where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
