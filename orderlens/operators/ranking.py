@@ -80,21 +80,23 @@ def _bucket_of(keys: list[tuple[str, bool]], cuts: list[tuple], lo: int, hi: int
         .otherwise(_bucket_of(keys, cuts, lo, mid - 1))
 
 
-def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: str,
-                rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
-    """Add column ``out``: the SQL ``ntile(tiles)`` over all rows ordered by ``keys``.
+def exact_positions(df: DataFrame, keys: list[tuple[str, bool]], out: str,
+                    running: dict[str, str] | None = None, rows_per_bucket: int = 1_000_000,
+                    seed: int = 17) -> DataFrame:
+    """Add column ``out``: each row's place (1, 2, 3, ...) among all rows ordered by ``keys``.
 
     ``keys`` is a list of (column, descending) whose combined value is unique (end it with
-    a unique id). NULL counts as smaller than any value. An unpartitioned window would send every row to one
-    task; instead rows are cut into ordered buckets of about ``rows_per_bucket`` rows at
-    cut points sampled once, each bucket is numbered on its own, and the sizes of the
-    earlier buckets give every row its global position. Cut points are literals, so the
-    plan is deterministic when a task is retried.
+    a unique id). NULL counts as smaller than any value. ``running`` maps new columns to
+    numeric ones: each gets the total over all rows up to and including its own.
+
+    An unpartitioned window would send every row to one task; instead rows are cut into
+    ordered buckets of about ``rows_per_bucket`` rows at cut points sampled once, each bucket
+    is numbered on its own, and the sizes and sums of the earlier buckets give every row its
+    global figures. Cut points are literals, so the plan is deterministic when a task is
+    retried. ``df`` is read several times: pass a stored table if it is costly to compute.
     """
+    running = running or {}
     total = df.count()
-    if total == 0:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    order = [F.col(c).desc() if d else F.col(c).asc() for c, d in keys]
     buckets = max(1, math.ceil(total / rows_per_bucket))
     cuts: list[tuple] = []
     if buckets > 1:
@@ -105,24 +107,36 @@ def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: st
         signed = sorted(sample, key=lambda r: tuple(_sort_key(r[c], d) for c, d in keys))
         step = len(signed) / buckets
         picks = [signed[int(step * i)] for i in range(1, buckets) if int(step * i) < len(signed)]
-        seen = set()
-        for row in picks:
-            cut = tuple(row[c] for c, _ in keys)
-            if cut not in seen:
-                seen.add(cut)
-                cuts.append(cut)
-    with_bucket = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)).cast("int"))
-    sizes = {r["_bucket"]: r["count"] for r in with_bucket.groupBy("_bucket").count().collect()}
-    offsets, running = {}, 0
-    for b in range(len(cuts) + 1):
-        offsets[b] = running
-        running += sizes.get(b, 0)
-    offset_col = F.element_at(F.array(*[F.lit(offsets[b]) for b in range(len(cuts) + 1)]),
-                              F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    position = offset_col + F.row_number().over(w)
-    return with_bucket.withColumn(out, tile_of_position(position, total, tiles)) \
-        .drop("_bucket")
+        cuts = list(dict.fromkeys(tuple(row[c] for c, _ in keys) for row in picks))
+    bucketed = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)).cast("int"))
+    sums = bucketed.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias(out), *[F.sum(c).alias(name) for name, c in running.items()])
+    found = {row["_bucket"]: row for row in sums.collect()}
+    w = Window.partitionBy("_bucket").orderBy(
+        *[F.col(c).desc() if d else F.col(c).asc() for c, d in keys])
+    up_to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def with_earlier(name: str, within: Column) -> Column:
+        """``within`` plus what the buckets before the row's own hold."""
+        before, offsets = 0, []
+        for b in range(len(cuts) + 1):
+            offsets.append(F.lit(before).cast(sums.schema[name].dataType))
+            before += (found[b][name] or 0) if b in found else 0
+        return F.element_at(F.array(*offsets), F.col("_bucket") + 1) + within
+
+    return bucketed.withColumns({
+        out: with_earlier(out, F.row_number().over(w)),
+        **{name: with_earlier(name, F.coalesce(F.sum(c).over(up_to_here), F.lit(0)))
+           for name, c in running.items()}}).drop("_bucket")
+
+
+def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: str,
+                rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
+    """Add column ``out``: the SQL ``ntile(tiles)`` over all rows ordered by ``keys``, which
+    are as in ``exact_positions``."""
+    placed = exact_positions(df, keys, "_position", None, rows_per_bucket, seed)
+    return placed.withColumn(out, tile_of_position(F.col("_position"), df.count(), tiles)) \
+        .drop("_position")
 
 
 def _sort_key(value, descending: bool):
@@ -157,4 +171,4 @@ class _Desc:
         return self.v == other.v
 
 
-__all__ = ["top_k", "top_per_group", "tile_of_position", "exact_ntile"]
+__all__ = ["top_k", "top_per_group", "tile_of_position", "exact_positions", "exact_ntile"]

@@ -2,11 +2,10 @@
 that such links join into.
 
 Both start from the distinct (order, product) pairs of the order lines. A pair of
-products can only be on two orders if each product is, and only orders with two or
-more such products can hold a pair, so both filters run before any pairs are formed.
-Pairs are formed inside each order of ordinary size (a self-join on ``order_id``);
-an order with very many products is never expanded into its pairs, since only pairs
-it shares with another order can count. Pair counts are combined map-side.
+products can only be on two orders if each product is, so rarer products leave before
+any pairs are formed. An order's products are cut into blocks and every two blocks meet
+under a key of their own, so the pairs of a very large order are formed by many tasks.
+Pair counts are combined map-side.
 """
 
 from __future__ import annotations
@@ -16,65 +15,35 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.graph import connected_components
 from orderlens.plans.common import typed
-from orderlens.session import materialize
+from orderlens.session import stage_table
 from orderlens.sources.tables import read_table
 
 
 def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
-                big_order: int = 64) -> DataFrame:
+                block: int = 256) -> DataFrame:
     """(product_a < product_b, orders) for pairs on at least ``min_orders`` orders.
 
-    Pairs are formed inside orders of at most ``big_order`` products. A larger order
-    never has its pairs listed: a pair needs two orders, so its big orders only matter
-    where they meet another order. Pairs from small orders get their big-order count
-    by looking both products up in the big orders; pairs found only in big orders come
-    from the products two big orders share. The work therefore grows with the pairs
-    that can reach ``min_orders``, not with the square of the largest order.
+    An order of k products has about k / ``block`` blocks; a product goes to the same block
+    of an order each time. A row is copied once for each block it meets, and one key holds
+    at most about ``block`` squared pairs.
     """
     baskets = read_table(spark, root, "order_lines").select("order_id", "product_id") \
         .distinct()
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_orders).select("product_id")
-    kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
-    kept = kept.join(sizes, "order_id")
-    if min_orders < 2 or sizes.where(F.col("k") > big_order).limit(1).count() == 0:
-        # Without big orders (the usual case) every pair comes from the self-join.
-        big_order = None
-    small = kept if big_order is None else kept.where(F.col("k") <= big_order)
-    small = small.select("order_id", "product_id")
-    left = small.select("order_id", F.col("product_id").alias("product_a"))
-    right = small.select("order_id", F.col("product_id").alias("product_b"))
-    in_small = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b")) \
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("small_orders"))
-    if big_order is None:
-        return in_small.where(F.col("small_orders") >= min_orders) \
-            .select("product_a", "product_b", F.col("small_orders").alias("orders"))
-
-    big = kept.where(F.col("k") > big_order).select("order_id", "product_id")
-    # Products shared by two big orders, and the pairs among them.
-    b1 = big.select(F.col("order_id").alias("o1"), "product_id")
-    b2 = big.select(F.col("order_id").alias("o2"), "product_id")
-    shared = b1.join(b2, "product_id").where(F.col("o1") < F.col("o2"))
-    sa = shared.select("o1", "o2", F.col("product_id").alias("product_a"))
-    sb = shared.select("o1", "o2", F.col("product_id").alias("product_b"))
-    in_two_big = sa.join(sb, ["o1", "o2"]).where(F.col("product_a") < F.col("product_b")) \
-        .select("product_a", "product_b")
-    # The small-order counts are read twice below; a checkpoint keeps them from being
-    # recomputed.
-    in_small = materialize(in_small)
-    candidates = in_small.select("product_a", "product_b").unionByName(in_two_big).distinct()
-    # Big orders holding both products of each candidate pair.
-    holds_a = candidates.join(big.withColumnRenamed("product_id", "product_a"), "product_a")
-    in_big = holds_a.join(big.withColumnRenamed("product_id", "product_b"),
-                          ["order_id", "product_b"], "left_semi") \
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("big_orders"))
-    total = candidates.join(in_small, ["product_a", "product_b"], "left") \
-        .join(in_big, ["product_a", "product_b"], "left") \
-        .select("product_a", "product_b",
-                (F.coalesce("small_orders", F.lit(0)) + F.coalesce("big_orders", F.lit(0)))
-                .alias("orders"))
-    return total.where(F.col("orders") >= min_orders)
+    kept = stage_table(baskets.join(frequent, "product_id", "left_semi"))
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"),
+                                         F.count(F.lit(1)).alias("k")).where("k >= 2")
+    placed = kept.join(sizes, "order_id").withColumn(
+        "own", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
+    left = placed.select("order_id", F.col("product_id").alias("x"), F.col("own").alias("low"),
+                         F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"))
+    right = placed.select("order_id", F.col("product_id").alias("y"), F.col("own").alias("high"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("low"))
+    return left.join(right, ["order_id", "low", "high"]) \
+        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y"))) \
+        .groupBy(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b")) \
+        .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
 def product_pair_counts(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:

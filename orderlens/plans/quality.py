@@ -134,25 +134,21 @@ def check_value_limits(spark: SparkSession, root: str) -> DataFrame:
 def table_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Rows, non-NULL values and exact distinct non-NULL values of every column.
 
-    One aggregation per table: Spark expands the distinct counts into one group per
-    column and removes repeats map-side before the shuffle, so each table is read once.
+    Each column is counted per value on its own: its scan reads nothing else, repeats are
+    combined inside each task, and only distinct values are shuffled.
     """
     frames = []
     for table in MODEL_TABLES:
-        df = read_table(spark, root, table)
-        cols = [f.name for f in SCHEMAS[table].fields]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_nd{i}"))
-        counts = df.agg(*aggs)
-        stacked = counts.select("_rows", F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                     F.col(f"_nd{i}").alias("distinct_values"))
-            for i, c in enumerate(cols)])))
-        frames.append(stacked.select(F.lit(table).alias("table_name"), "column_name",
-                                     F.col("_rows").alias("rows"), "non_null",
-                                     "distinct_values"))
+        rows = read_table(spark, root, table)
+        for column in rows.columns:
+            values = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            frames.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+                .alias("non_null"),
+                F.count("value").alias("distinct_values"))
+                .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                        "rows", "non_null", "distinct_values"))
     out = typed(_union(frames), [("table_name", "string"), ("column_name", "string"),
                                  ("rows", "bigint"), ("non_null", "bigint"),
                                  ("distinct_values", "bigint")])

@@ -26,9 +26,9 @@ def approx_distinct_customers_by_category(spark: SparkSession, root: str,
     is combined map-side.
     """
     m = load_model(spark, root)
-    orders = m.order_headers.select("order_id", "customer_id") \
+    orders = m.distinct_values("order_headers", "order_id", "customer_id") \
         .where(F.col("customer_id").isNotNull())
-    joined = m.lines_with_category().join(orders, "order_id")
+    joined = m.orders_with_category().join(orders, "order_id")
     agg = joined.groupBy("category_name").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers"))
     return typed(agg, [("category_name", "string"), ("customers", "bigint")]) \
@@ -47,7 +47,9 @@ def approx_order_value_quantiles(spark: SparkSession, root: str,
     values = m.order_lines.groupBy("order_id").agg(F.sum("gross").alias("value"))
     # One row per order and country, so every order counts once in its country's
     # sketch even where the order header is stored twice.
-    orders = m.orders_with_country().select("order_id", "country").distinct()
+    orders = m.distinct_values("order_headers", "order_id", "customer_id") \
+        .join(m.customers.select("customer_id", "country"), "customer_id") \
+        .select("order_id", "country").distinct()
     joined = orders.join(values, "order_id")
     agg = joined.groupBy("country").agg(
         F.count(F.lit(1)).alias("orders"),

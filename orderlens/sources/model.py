@@ -99,6 +99,15 @@ class Model:
         rows = normalise(self.raw(name), name)
         return rows if name in UNIQUE_KEY_TABLES else rows.distinct()
 
+    def distinct_values(self, name: str, *cols: str) -> DataFrame:
+        """Distinct values of a few columns of a table; the scan reads only those.
+
+        Enough for questions about which keys occur or meet, where a row that differs in
+        another column adds nothing.
+        """
+        rows = self.raw(name)
+        return (rows if self.prepared else normalise(rows, name)).select(*cols).distinct()
+
     @cached_property
     def order_lines(self) -> DataFrame:
         """Distinct order lines with their exact amounts.
@@ -175,6 +184,11 @@ class Model:
         return self.products.select("product_id", "product_name", "category_id") \
             .join(cats, "category_id")
 
+    def orders_with_category(self) -> DataFrame:
+        """Which orders hold which catalogued products in a known category: keys and names."""
+        return self.distinct_values("order_lines", "order_id", "product_id") \
+            .join(self.products_with_category(), "product_id")
+
     def lines_with_category(self, *line_cols: str) -> DataFrame:
         """Order lines of catalogued products in a known category, with names.
 

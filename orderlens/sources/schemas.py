@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, L, I, H, D, F, B = (T.StringType(), T.LongType(), T.IntegerType(), T.ShortType(),
-                       T.DateType(), T.FloatType(), T.BinaryType())
+S, L, I, H, D, F, B, Y = (T.StringType(), T.LongType(), T.IntegerType(), T.ShortType(),
+                          T.DateType(), T.FloatType(), T.BinaryType(), T.BooleanType())
 
 
 def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -51,6 +51,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_id", L), ("product_id", L), ("unit_price", F), ("quantity", H),
         ("discount", F)),
     "dump_lines": _struct(("line_no", L), ("line", S)),
+    "product_costs": _struct(("product_id", L), ("unit_cost", F)),
+    "order_line_changes": _struct(
+        ("change_no", L), ("order_id", L), ("product_id", L), ("removed", Y),
+        ("unit_price", F), ("quantity", H), ("discount", F)),
 }
 
 # The eleven tables of the model, in the order reports list them.

@@ -124,7 +124,7 @@ def test_pair_counts_with_big_orders_match_brute_force(spark, scratch_dir):
     for products in baskets.values():
         want.update(itertools.combinations(sorted(products), 2))
     want = {k: v for k, v in want.items() if v >= 2}
-    for big in (8, 64, None):
+    for block in (4, 16, 256):
         got = {(r.product_a, r.product_b): r.orders
-               for r in pair_counts(spark, root, 2, big_order=big or 10 ** 9).collect()}
-        assert got == want, big
+               for r in pair_counts(spark, root, 2, block=block).collect()}
+        assert got == want, block
