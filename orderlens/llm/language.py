@@ -170,10 +170,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
                 F.col("found.score").alias("score"), F.col("found.known").alias("known"))
 
 
-def in_known_language(docs: DataFrame, min_known: float = 0.1, lang_col: str = "lang",
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that no learned language explains: null texts, texts without
-    letters, and those of whose n-grams the best language knows less than ``min_known``."""
-    model = train_filter(docs, lang_col, id_col, text_col)
-    found = identify(model, F.col(text_col))
-    return docs.where((found["lang"] != UNKNOWN) & (found["known"] >= min_known))
+def in_any_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that are in no language at all: null texts and those without
+    a letter. Labels play no part, as a language that no row is labelled with would look like
+    noise to a filter learned from the others."""
+    return docs.where(F.col(text_col).rlike(r"\p{L}"))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm import bpe, language, packing, personal_data, toxicity
 from orderlens.llm.chat_format import (INSTRUCTION_TEMPLATE, conversation_digests, escape_text,
                                        format_conversations, read_turns, turn_segments, unescape_text)
@@ -124,8 +125,17 @@ def test_language_of_held_out_texts(spark, small_dir):
     rows = found.where("held_out and lang is not null and text rlike '\\\\p{L}'")
     assert rows.where("lang = lang_pred").count() >= 0.97 * rows.count() > 0
     odd = spark.createDataFrame(ODD, DOC)
-    assert {r["doc_id"] for r in language.in_known_language(odd).collect()} <= {5, None}
-    assert language.in_known_language(odd.limit(0)).count() == 0
+    assert {r["doc_id"] for r in language.in_any_language(odd).collect()} == {5, None}
+    assert language.in_any_language(odd.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_texts_in_unlabelled_languages_stay(spark, label):
+    rows = [(1, "the cat sat on the mat and the dog sat on the cat", label, None),
+            (2, "кошка сидит на окне и смотрит на улицу", None, None), (3, "猫が窓にいる", None, None),
+            (4, "12 + 30 = 42 !?", label, None), (5, None, label, None)]
+    kept = corpus_pipeline.STAGES[0][1](spark, spark.createDataFrame(rows, DOC), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]
 
 
 def _one_edit(a: str, b: str) -> bool:
