@@ -107,51 +107,62 @@ class ShapeCrf:
     @classmethod
     def train(cls, rows: list[tuple[list[tuple[str, ...]], list[int]]], rounds: int = 200,
               rate: float = 0.2, ridge: float = 1e-4) -> ShapeCrf:
-        """Maximizes the likelihood of the labelled sequences ``rows`` by gradient ascent."""
+        """Maximizes the likelihood of the labelled sequences ``rows`` by gradient ascent. Each
+        step adds up the gradient over groups of them, so memory does not grow with their number."""
         names = {f: k for k, f in enumerate(sorted({f for seq, _ in rows for t in seq for f in t}))}
         size = len(cls.labels)
         crf = cls(names, np.zeros((len(names) + 1, size)), np.zeros((size + 1, size)))
         if not rows:
             return crf
-        ids, lengths = crf._pack([seq for seq, _ in rows])
-        gold = np.zeros(ids.shape[:2], int)
-        for k, (_, tags) in enumerate(rows):
-            gold[k, :len(tags)] = tags
-        live = np.arange(ids.shape[1]) < lengths[:, None]
-        n, steps = ids.shape[:2]
+        groups = []
+        for part in _by_length(rows):
+            ids, lengths = crf._pack([seq for seq, _ in part])
+            gold = np.zeros(ids.shape[:2], int)
+            for k, (_, tags) in enumerate(part):
+                gold[k, :len(tags)] = tags
+            groups.append((ids, lengths, gold))
         params = [crf.weights, crf.moves]
         squares = [np.zeros_like(p) for p in params]
         for _ in range(rounds):
-            score = crf.weights[ids].sum(2)
-            alpha = np.zeros((n, steps, size))
-            beta = np.zeros((n, steps, size))
-            alpha[:, 0] = score[:, 0] + crf.moves[-1]
-            inner = crf.moves[:-1]
-            for t in range(1, steps):
-                alpha[:, t] = score[:, t] + _logsum(alpha[:, t - 1, :, None] + inner, 1)
-            for t in range(steps - 2, -1, -1):
-                after = _logsum(inner + (score[:, t + 1] + beta[:, t + 1])[:, None], 2)
-                beta[:, t] = np.where(live[:, t + 1, None], after, 0)
-            norm = _logsum(alpha[np.arange(n), lengths - 1], 1)
-            node = np.exp(alpha + beta - norm[:, None, None]) * live[..., None]
-            error = (np.eye(size)[gold] * live[..., None]) - node
             grad = [np.zeros_like(p) for p in params]
-            for k in range(ids.shape[2]):
-                np.add.at(grad[0], ids[..., k].ravel(), error.reshape(-1, size))
-            grad[1][-1] = error[:, 0].sum(0)
-            for t in range(1, steps):
-                pair = np.exp(alpha[:, t - 1, :, None] + inner
-                              + (score[:, t] + beta[:, t])[:, None] - norm[:, None, None])
-                on = live[:, t]
-                grad[1][:-1] -= pair[on].sum(0)
-                np.add.at(grad[1], (gold[on, t - 1], gold[on, t]), 1)
+            for group in groups:
+                crf._add_gradient(*group, *grad)
             for p, g, s in zip(params, grad, squares):
-                g = g / n - ridge * p
+                g = g / len(rows) - ridge * p
                 s += g * g
                 p += rate * g / np.sqrt(s + 1e-10)
             crf.weights[-1] = 0  # features never seen
         return crf
 
+    def _add_gradient(self, ids: np.ndarray, lengths: np.ndarray, gold: np.ndarray,
+                      weights: np.ndarray, moves: np.ndarray) -> None:
+        """Adds the gradient of the likelihood of some sequences to ``weights`` and ``moves``."""
+        n, steps = ids.shape[:2]
+        size = len(self.labels)
+        live = np.arange(steps) < lengths[:, None]
+        score = self.weights[ids].sum(2)
+        alpha = np.zeros((n, steps, size))
+        beta = np.zeros((n, steps, size))
+        alpha[:, 0] = score[:, 0] + self.moves[-1]
+        inner = self.moves[:-1]
+        for t in range(1, steps):
+            alpha[:, t] = score[:, t] + _logsum(alpha[:, t - 1, :, None] + inner, 1)
+        for t in range(steps - 2, -1, -1):
+            after = _logsum(inner + (score[:, t + 1] + beta[:, t + 1])[:, None], 2)
+            beta[:, t] = np.where(live[:, t + 1, None], after, 0)
+        norm = _logsum(alpha[np.arange(n), lengths - 1], 1)
+        node = np.exp(alpha + beta - norm[:, None, None]) * live[..., None]
+        error = (np.eye(size)[gold] * live[..., None]) - node
+        for k in range(ids.shape[2]):
+            np.add.at(weights, ids[..., k].ravel(), error.reshape(-1, size))
+        moves[-1] += error[:, 0].sum(0)
+        for t in range(1, steps):
+            pair = np.exp(alpha[:, t - 1, :, None] + inner
+                          + (score[:, t] + beta[:, t])[:, None] - norm[:, None, None])
+            on = live[:, t]
+            moves[:-1] -= pair[on].sum(0)
+            np.add.at(moves, (gold[on, t - 1], gold[on, t]), 1)
+
     def _pack(self, seqs: list[list[tuple[str, ...]]]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(s) for s in seqs])
         unknown = len(self.features)
@@ -195,6 +206,18 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
+def _by_length(rows: list[tuple[list, list[int]]], cells: int = 20_000) -> Iterator[list]:
+    """``rows`` in groups of similar length, each of up to ``cells`` tokens once padded."""
+    part: list = []
+    for row in sorted(rows, key=lambda row: len(row[0])):
+        if part and (len(part) + 1) * len(row[0]) > cells:
+            yield part
+            part = []
+        part.append(row)
+    if part:
+        yield part
+
+
 def label_tokens(text: str) -> list[tuple[list[tuple[str, ...]], list[int]]]:
     """Labelled token sequences of a text, from the personal data its patterns find. Runs
     with a malformed match in them say nothing certain and are left out."""
@@ -223,8 +246,8 @@ def joined(rows: list[tuple[list, list[int]]]) -> list[tuple[list, list[int]]]:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           sample_docs: int = SAMPLE_DOCS) -> ShapeCrf:
-    """Trains from the labelled tokens of up to ``sample_docs`` texts with digits, chosen by a
-    hash of their id."""
+    """Trains from all distinct labelled token sequences of up to ``sample_docs`` texts with
+    digits, chosen by a hash of their id."""
     sample = docs.where(F.col(text_col).rlike("[0-9]")) \
         .select(F.xxhash64(F.col(id_col), F.lit(5)).alias("h"), F.col(id_col).alias("id")) \
         .orderBy("h", "id").limit(sample_docs).select("id").distinct()
@@ -239,7 +262,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                 "tags": [list(tags) for _, tags in rows]})
 
     table = texts.mapInPandas(label, "features array<array<string>>, tags array<int>") \
-        .distinct().orderBy("features").limit(sample_docs).collect()
+        .distinct().orderBy("features", "tags").collect()
     return ShapeCrf.train(joined([([tuple(t) for t in r["features"]], list(r["tags"]))
                                   for r in table]))
 

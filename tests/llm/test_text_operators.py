@@ -119,6 +119,16 @@ def test_random_field_separates_numbers_that_touch(spark, small_dir):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_random_field_learns_addresses_among_many_number_formats(spark):
+    # Made-up addresses; the number formats all sort before them.
+    rows = [(k, f"at {k}:{'1' * (k + 1)} or {k}/{'2' * (k + 1)} or {k}-{k} write ann{k}@mail.example",
+             "en", None) for k in range(4)]
+    crf = personal_data.train(spark.createDataFrame(rows, DOC), sample_docs=4)
+    address = "bob5@mail.example"
+    tags = crf.decode([personal_data.token_features(personal_data.tokenize(address, 0, len(address)))])
+    assert {crf.labels[t] for t in tags[0]} == {"B-email", "I-email"}
+
+
 def test_language_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language.document_languages(spark, small_dir).join(docs, "doc_id")
