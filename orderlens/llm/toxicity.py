@@ -153,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learns terms and weights from up to ``sample_docs`` documents of each label.
 
     A term must occur in far more different contexts of toxic texts than chance allows, and
-    in next to none of clean ones; counting contexts, not documents, keeps the words of a
+    in next to none of clean ones, however short it is; counting contexts, not documents, keeps the words of a
     text with many copies out. Without labels of both kinds every score is low.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")) \
@@ -173,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = ["", *WORD.findall(text.lower()), ""]
                 rows.update((w, crc32(f"{a} {b}".encode()), toxic)
-                            for a, w, b in zip(words, words[1:], words[2:]) if len(w) >= 4)
+                            for a, w, b in zip(words, words[1:], words[2:]))
             yield pd.DataFrame(list(rows), columns=["word", "context", "toxic"])
 
     counted = sample.mapInPandas(contexts, "word string, context long, toxic int") \

@@ -170,6 +170,20 @@ def test_quoted_terms_count_less():
     assert model.features(None) == (0.0, 0.0)
 
 
+@pytest.mark.parametrize("term", ["zog", "갸뮤"])
+def test_short_terms_are_learned(spark, term):
+    # Made-up terms in made-up sentences.
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sa", "dol", "p")]
+    texts = [rng.choices(words, k=12) for _ in range(200)]
+    docs = [(k, " ".join([*t[:6], term, *t[6:]] if k % 2 else t), None, None) for k, t in enumerate(texts)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
+    model = toxicity.train(spark.createDataFrame(docs, DOC), labels)
+    assert model.lexicon.terms == [term]
+    scores = [model.score(*model.features(t)) for t in (f"karen {term} misa", "karen lodol misa")]
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
 @pytest.mark.parametrize("toxic", [0, 1])
 def test_held_out_toxicity(spark, small_dir, toxic):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
