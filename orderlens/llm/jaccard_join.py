@@ -225,17 +225,53 @@ def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     return links.unionByName(rest.where("linked").select("a", "b"))
 
 
+def _with_keys(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, bool]:
+    """``docs`` with a ``__key`` for each document, and whether keys differ from ids: where an id
+    stands for several texts, each of them has a hash of both as its key."""
+    rows = docs.withColumn("__id", F.col(id_col).cast("long"))
+    digest = F.xxhash64(text_col)
+    shared = stage_table(rows.groupBy("__id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+                         .where("__id is not null and low != high")
+                         .select("__id", F.lit(True).alias("__shared")))
+    if shared.isEmpty():
+        return rows.withColumnRenamed("__id", "__key"), False
+    key = F.when(F.col("__shared"), F.xxhash64("__id", text_col)).otherwise(F.col("__id"))
+    return join_ids(rows, shared, "__id", "left").withColumn("__key", key) \
+        .drop("__id", "__shared"), True
+
+
+def _groups(keyed: DataFrame, own_keys: bool, words: int, percent: int, id_col: str,
+            text_col: str) -> DataFrame:
+    """(key, doc_id, n_shingles, component_id, kept) for every document of ``_with_keys``; of
+    each component the document with the smallest id is kept."""
+    found = _components(keyed.select(F.col("__key").alias("doc_id"), F.col(text_col).alias("text"))
+                        .where("doc_id is not null"), words, percent)
+    if not own_keys:
+        return found.select(F.col("doc_id").alias("key"), "doc_id", "n_shingles", "component_id",
+                            (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    ids = keyed.select(F.col("__key").alias("key"), F.col(id_col).cast("long").alias("doc_id"))
+    named = stage_table(found.withColumnRenamed("doc_id", "key").join(ids.distinct(), "key"))
+    first = stage_table(named.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")))
+    return named.join(first, "component_id").select(
+        "key", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+        (F.col("key") == F.col("first.key")).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: the size of its set and the
     smallest id it reaches over similar documents, its own included.
 
     Documents with equal sets are compared once. A document without words has an empty set
-    and no links. Rows repeated with the same id and text give one row; rows without an id
-    are passed over.
+    and no links. Rows repeated with the same id and text give one row, different texts with
+    the same id one each; rows without an id are passed over.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .where("doc_id is not null")
+    return _groups(*_with_keys(docs, id_col, text_col), words, percent, id_col, text_col) \
+        .select("doc_id", "n_shingles", "component_id")
+
+
+def _components(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The result of ``near_duplicates`` for ``texts`` (doc_id, text) with an id for each text."""
     sets = stage_table(_sets(texts, words).distinct())
     equal = stage_table(sets.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("members")))
@@ -259,9 +295,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that a smaller id links to; all columns as they were.
-    Rows without an id stay."""
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    extra = stage_table(groups.where("doc_id != component_id")
-                        .select(F.col("doc_id").alias(id_col)).distinct())
-    return join_ids(docs, extra, id_col, "left_anti")
+    """``docs`` with one document of each group of near copies, that with the smallest id; all
+    columns as they were. Texts that share an id are told apart; rows without an id stay."""
+    keyed, own_keys = _with_keys(docs, id_col, text_col)
+    groups = _groups(keyed, own_keys, WORDS, PERCENT, id_col, text_col)
+    extra = stage_table(groups.where("not kept").select(F.col("key").alias("__key")).distinct())
+    return join_ids(keyed, extra, "__key", "left_anti").drop("__key")

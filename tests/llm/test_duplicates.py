@@ -92,6 +92,20 @@ def test_similar_documents_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(want.values())
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    words = [f"w{k}" for k in range(60)]
+    base, copy, other = " ".join(words), " ".join(words[1:]), " ".join(reversed(words))
+    docs = spark.createDataFrame([(1, base, None, None), (2, copy, None, None), (2, other, None, None),
+                                  (3, base, None, None), (3, "alone", None, None), (None, base, None, None)], DOC)
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"])
+                 for r in jaccard_join.near_duplicates(docs).collect())
+    assert got == [(1, 56, 1), (2, 55, 1), (2, 56, 2), (3, 1, 3), (3, 56, 1)]
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {
+        (1, base), (2, other), (3, "alone"), (None, base)}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(40, 16))
