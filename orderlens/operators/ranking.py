@@ -1,4 +1,5 @@
-"""Ordering operators: top-k, top-per-group with ties, and exact distributed tiles."""
+"""Ordering operators: top-k, top-per-group with ties, exact positions and tiles over all rows,
+and the row before each row of a group, none of which sends a large group to one task."""
 
 from __future__ import annotations
 
@@ -7,6 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import stage_table
+
 
 def top_k(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order``; ties at the cut are broken by ``order`` itself.
@@ -45,130 +48,92 @@ def tile_of_position(position: Column, total: int, tiles: int) -> Column:
     return F.when(position <= F.lit(big), first).otherwise(rest).cast("int")
 
 
-def _after_cut(keys: list[tuple[str, bool]], cut: tuple) -> Column:
-    """True where the row's composite key sorts strictly after ``cut``.
+def _ordering(keys: list[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).desc() if descending else F.col(c).asc() for c, descending in keys]
 
-    ``keys`` lists (column, descending); NULL counts as smaller than any value.
-    """
-    expr = None
-    for i in reversed(range(len(keys))):
-        name, desc = keys[i]
-        value = F.lit(cut[i])
-        if cut[i] is None:
-            later = F.lit(False) if desc else F.col(name).isNotNull()
-        else:
-            later = F.coalesce(F.col(name) < value if desc else F.col(name) > value, F.lit(desc))
-        if expr is None:
-            expr = later
-        else:
-            expr = later | (F.col(name).eqNullSafe(value) & expr)
-    return expr
-
-
-def _bucket_of(keys: list[tuple[str, bool]], cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Number of ``cuts`` (ascending) that the row sorts strictly after, known to lie
-    in ``lo..hi``.
-
-    Being after a cut is monotone along the ascending cuts, so a binary search decides
-    the bucket with about log2(len(cuts)) comparisons per row, however many buckets the
-    input needs.
+
+def ordered_parts(df: DataFrame, keys: list[tuple[str, bool]],
+                  rows_per_part: int = 1_000_000) -> DataFrame:
+    """A stored copy of ``df``, cut into parts of about ``rows_per_part`` rows that follow each
+    other in the order of ``keys``.
+
+    ``keys`` lists (column, descending); NULL counts as smaller than any value. Adds ``_part``
+    (0, 1, 2, ...) and ``_place``, the row's place within its part from 0. A key value that
+    holds a large share of the rows is spread over several parts as long as later keys tell its
+    rows apart. The copy keeps parts and places fixed when a task runs again. ``df`` is read
+    three times: pass a stored table if it is costly to compute.
     """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_after_cut(keys, cuts[mid - 1]), _bucket_of(keys, cuts, mid, hi)) \
-        .otherwise(_bucket_of(keys, cuts, lo, mid - 1))
+    parts = max(1, math.ceil(df.count() / rows_per_part))
+    order = _ordering(keys)
+    # The id that Spark gives a row holds its partition above bit 33 and its place below.
+    placed = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
+        .withColumn("_row", F.monotonically_increasing_id())
+    return stage_table(placed).withColumns({
+        "_part": F.shiftright("_row", 33).cast("int"),
+        "_place": F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_row")
 
 
 def exact_positions(df: DataFrame, keys: list[tuple[str, bool]], out: str,
-                    running: dict[str, str] | None = None, rows_per_bucket: int = 1_000_000,
-                    seed: int = 17) -> DataFrame:
+                    running: dict[str, str] | None = None,
+                    rows_per_part: int = 1_000_000) -> DataFrame:
     """Add column ``out``: each row's place (1, 2, 3, ...) among all rows ordered by ``keys``.
 
-    ``keys`` is a list of (column, descending) whose combined value is unique (end it with
-    a unique id). NULL counts as smaller than any value. ``running`` maps new columns to
-    numeric ones: each gets the total over all rows up to and including its own.
+    ``keys`` are as in ``ordered_parts``; their combined value is unique (end them with a
+    unique id). ``running`` maps new columns to numeric ones: each gets the total over all rows
+    up to and including its own.
 
-    An unpartitioned window would send every row to one task; instead rows are cut into
-    ordered buckets of about ``rows_per_bucket`` rows at cut points sampled once, each bucket
-    is numbered on its own, and the sizes and sums of the earlier buckets give every row its
-    global figures. Cut points are literals, so the plan is deterministic when a task is
-    retried. ``df`` is read several times: pass a stored table if it is costly to compute.
+    An unpartitioned window would send every row to one task; instead each ordered part is
+    numbered on its own, and a small table with one row per part adds what the parts before
+    hold. The plan has the same size for any number of parts.
     """
     running = running or {}
-    total = df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    cuts: list[tuple] = []
-    if buckets > 1:
-        # A bounded sample (about 32 rows per bucket) reaches the driver, never the data.
-        want = min(total, buckets * 32)
-        sample = df.select(*[c for c, _ in keys]).sample(False, min(1.0, 2.0 * want / total),
-                                                         seed).collect()
-        signed = sorted(sample, key=lambda r: tuple(_sort_key(r[c], d) for c, d in keys))
-        step = len(signed) / buckets
-        picks = [signed[int(step * i)] for i in range(1, buckets) if int(step * i) < len(signed)]
-        cuts = list(dict.fromkeys(tuple(row[c] for c, _ in keys) for row in picks))
-    bucketed = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)).cast("int"))
-    sums = bucketed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias(out), *[F.sum(c).alias(name) for name, c in running.items()])
-    found = {row["_bucket"]: row for row in sums.collect()}
-    w = Window.partitionBy("_bucket").orderBy(
-        *[F.col(c).desc() if d else F.col(c).asc() for c, d in keys])
-    up_to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def with_earlier(name: str, within: Column) -> Column:
-        """``within`` plus what the buckets before the row's own hold."""
-        before, offsets = 0, []
-        for b in range(len(cuts) + 1):
-            offsets.append(F.lit(before).cast(sums.schema[name].dataType))
-            before += (found[b][name] or 0) if b in found else 0
-        return F.element_at(F.array(*offsets), F.col("_bucket") + 1) + within
-
-    return bucketed.withColumns({
-        out: with_earlier(out, F.row_number().over(w)),
-        **{name: with_earlier(name, F.coalesce(F.sum(c).over(up_to_here), F.lit(0)))
-           for name, c in running.items()}}).drop("_bucket")
+    rows = ordered_parts(df, keys, rows_per_part)
+    sums = rows.groupBy("_part").agg(F.count(F.lit(1)).alias(out),
+                                     *[F.sum(c).alias(name) for name, c in running.items()])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}")
+                                    for c in (out, *running)])
+    up_to_here = Window.partitionBy("_part").orderBy("_place") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = {name: F.coalesce(F.sum(c).over(up_to_here), F.lit(0)) for name, c in running.items()}
+    placed = rows.withColumns({out: F.col("_place") + 1, **within}).join(before, "_part")
+    return placed.withColumns({c: F.col(f"_before_{c}") + F.col(c) for c in (out, *running)}) \
+        .drop("_part", "_place", *before.columns)
 
 
 def exact_ntile(df: DataFrame, keys: list[tuple[str, bool]], tiles: int, out: str,
-                rows_per_bucket: int = 1_000_000, seed: int = 17) -> DataFrame:
+                rows_per_part: int = 1_000_000) -> DataFrame:
     """Add column ``out``: the SQL ``ntile(tiles)`` over all rows ordered by ``keys``, which
     are as in ``exact_positions``."""
-    placed = exact_positions(df, keys, "_position", None, rows_per_bucket, seed)
+    placed = exact_positions(df, keys, "_position", None, rows_per_part)
     return placed.withColumn(out, tile_of_position(F.col("_position"), df.count(), tiles)) \
         .drop("_position")
 
 
-def _sort_key(value, descending: bool):
-    """Driver-side sort key matching Spark's order for one key column."""
-    if value is None:
-        return (descending, 0)
-    return (not descending, _value_key(value, descending))
-
-
-def _value_key(value, descending: bool):
-    if descending:
-        if isinstance(value, (int, float)) or hasattr(value, "as_tuple"):
-            return -value
-        return _Desc(value)
-    if isinstance(value, str):
-        return value.encode("utf-8")
-    return value
-
+def previous_in_group(df: DataFrame, group: str, keys: list[tuple[str, bool]],
+                      carried: dict[str, str], rows_per_part: int = 1_000_000) -> DataFrame:
+    """Add to each row values of the row before it in its ``group``, ordered by ``keys``.
 
-class _Desc:
-    """Wraps a value so that sorting puts larger values first."""
+    ``carried`` maps new columns to those whose earlier value they take; they are NULL on the
+    first row of a group. ``keys`` are as in ``ordered_parts`` and unique within a group, whose
+    own value is not NULL.
 
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v.encode("utf-8") if isinstance(v, str) else v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-__all__ = ["top_k", "top_per_group", "tile_of_position", "exact_positions", "exact_ntile"]
+    A window over the group alone would send all rows of a frequent value to one task. Here the
+    rows are cut into ordered parts whatever their group, each part looks back on its own, and
+    where a group runs over a cut, its last row is carried into the part that follows.
+    """
+    rows = ordered_parts(df, [(group, False), *keys], rows_per_part)
+    values = F.struct(*[F.col(source).alias(name) for name, source in carried.items()])
+    here = rows.withColumn("_values", values)
+    # One row for each part and group; a group in several parts hands its last row on.
+    last = here.groupBy(group, "_part").agg(F.max_by("_values", "_place").alias("_values"))
+    onward = last.withColumn("_part", F.lead("_part").over(Window.partitionBy(group).orderBy("_part"))) \
+        .where("_part is not null").withColumn("_place", F.lit(-1).cast("long"))
+    back = Window.partitionBy(group, "_part").orderBy("_place")
+    found = here.unionByName(onward, allowMissingColumns=True) \
+        .withColumn("_before", F.lag("_values").over(back)).where("_place >= 0")
+    return found.select(*df.columns, *[F.col(f"_before.{name}").alias(name) for name in carried])
+
+
+__all__ = ["top_k", "top_per_group", "tile_of_position", "ordered_parts", "exact_positions",
+           "exact_ntile", "previous_in_group"]

@@ -19,8 +19,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.sources.colocated import COLOCATED, read_colocated
 from orderlens.sources.schemas import PADDED_COLUMNS, UNIQUE_KEY_TABLES
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import file_system, read_table
 
 MONEY = "decimal(12,2)"
 AMOUNT = "decimal(18,2)"
@@ -85,6 +86,8 @@ class Model:
         self.prepared = is_model_folder(spark, root)
 
     def raw(self, name: str) -> DataFrame:
+        if self.prepared and name in COLOCATED:
+            return read_colocated(self.spark, self.root, name)
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
@@ -204,21 +207,15 @@ class Model:
 MODEL_MARKER = "_orderlens_model"
 
 
-def _marker_path(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{MODEL_MARKER}")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def is_model_folder(spark: SparkSession, root: str) -> bool:
     """True when ``root`` holds model tables written by the model loader."""
-    fs, path = _marker_path(spark, root)
+    fs, path = file_system(spark, f"{root.rstrip('/')}/{MODEL_MARKER}")
     return bool(fs.exists(path))
 
 
 def mark_model_folder(spark: SparkSession, root: str) -> None:
     """Record that every table under ``root`` is a complete, written model table."""
-    fs, path = _marker_path(spark, root)
+    fs, path = file_system(spark, f"{root.rstrip('/')}/{MODEL_MARKER}")
     fs.create(path, False).close()
 
 

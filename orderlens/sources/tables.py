@@ -55,11 +55,15 @@ def read_table(spark: SparkSession, root: str, name: str,
 _CHECKED: set[tuple] = set()
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its calls take it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
 def _modified(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(p).getModificationTime())
+    fs, hadoop = file_system(spark, path)
+    return int(fs.getFileStatus(hadoop).getModificationTime())
 
 
 def stream_source(path: str) -> str:

@@ -40,7 +40,8 @@ def _snapshot_sink(folder: str):
 
 
 def _latest(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The complete result published by the highest batch id in ``folder``.
+    """The complete result published by the highest batch id in ``folder`` whose write has
+    finished.
 
     Batch folders are listed from the file system, so only the latest one is read,
     however many batches the stream has run.
@@ -52,7 +53,10 @@ def _latest(spark: SparkSession, folder: str, schema) -> DataFrame:
         # No batch has run yet: no input has arrived, so the result has no rows.
         return spark.createDataFrame([], schema)
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-           if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+           if st.isDirectory() and st.getPath().getName().startswith("batch=")
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not ids:
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(os.path.join(folder, f"batch={max(ids)}"))
 
 

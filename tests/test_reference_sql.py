@@ -14,7 +14,7 @@ from tests.oracle import diff, duck, duck_rows, same, spark_rows
 
 MODULES = [f"orderlens.plans.{name}" for name in (
     "products", "countries", "categories", "periods", "staff", "logistics", "customers",
-    "quality", "loading", "dump", "hierarchy", "baskets", "earnings")] + ["orderlens.streaming.jobs"]
+    "quality", "loading", "dump", "hierarchy", "baskets", "earnings", "prices", "refreshing")] + ["orderlens.streaming.jobs"]
 
 
 def _pairs():
