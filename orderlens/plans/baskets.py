@@ -1,7 +1,7 @@
-"""Market-basket analyses: products bought together on the same order, and the groups
-that such links join into.
+"""Market-basket analyses: products bought together on the same order, the groups that such
+links join into, and larger sets that the web shop often sells together.
 
-Both start from the distinct (order, product) pairs of the order lines. A pair of
+Pairs start from the distinct (order, product) pairs of the order lines. A pair of
 products can only be on two orders if each product is, so rarer products leave before
 any pairs are formed. An order's products are cut into blocks and every two blocks meet
 under a key of their own, so the pairs of a very large order are formed by many tasks.
@@ -10,6 +10,7 @@ Pair counts are combined map-side.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,41 @@ def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
+def frequent_sets(baskets: DataFrame, min_orders: int) -> DataFrame:
+    """(items, orders): every set of products that ``min_orders`` baskets or more hold, items
+    ascending. ``baskets`` has one array ``items`` of distinct products per row.
+
+    FP-growth gives each task the baskets of its share of the products, cut to what those need,
+    and the task finds their sets in a prefix tree of its own. Candidate sets are never listed.
+    """
+    total = baskets.count()
+    if total == 0:
+        return baskets.select("items", F.lit(0).cast("long").alias("orders"))
+    # The estimator takes a share and rounds it up; half an order less keeps that exact.
+    model = FPGrowth(itemsCol="items", minSupport=max(0.0, (min_orders - 0.5) / total)).fit(baskets)
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
+
+
+def frequent_product_sets(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    """Sets of three products or more that at least ``min_orders`` web shop orders hold, with a
+    row for each product of the set: how sure it is bought with the others, and how much surer
+    than on any order. Sets may be of any size; subsets of larger ones are listed too."""
+    lines = read_table(spark, root, "shop_lines").select("shop_order_id", "product_id")
+    baskets = stage_table(lines.groupBy("shop_order_id").agg(F.collect_set("product_id").alias("items"))
+                          .select("items"))
+    sets = stage_table(frequent_sets(baskets, min_orders))
+    rules = sets.where(F.size("items") >= 3).select("items", "orders", F.explode("items").alias("also_bought")) \
+        .withColumn("bought", F.array_remove("items", F.col("also_bought")))
+    with_others = sets.select(F.col("items").alias("bought"), F.col("orders").alias("others"))
+    alone = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("also_bought"),
+                                                    F.col("orders").alias("own"))
+    confidence = F.col("orders") / F.col("others")
+    return typed(rules.join(with_others, "bought").join(alone, "also_bought").withColumns({
+        "confidence": confidence, "lift": confidence / (F.col("own") / F.lit(baskets.count()))}), [
+        ("bought", "array<bigint>"), ("also_bought", "bigint"), ("orders", "bigint"),
+        ("confidence", "double"), ("lift", "double")])
+
+
 def product_pair_counts(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
     """Pairs of products on the same orders, with the number of orders holding both."""
     out = typed(pair_counts(spark, root, min_orders),

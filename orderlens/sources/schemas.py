@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, L, I, H, D, F, B, Y = (T.StringType(), T.LongType(), T.IntegerType(), T.ShortType(),
-                          T.DateType(), T.FloatType(), T.BinaryType(), T.BooleanType())
+S, L, I, H, D, F, B, Y, N = (T.StringType(), T.LongType(), T.IntegerType(), T.ShortType(),
+                             T.DateType(), T.FloatType(), T.BinaryType(), T.BooleanType(),
+                             T.TimestampNTZType())
 
 
 def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -55,6 +56,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_line_changes": _struct(
         ("change_no", L), ("order_id", L), ("product_id", L), ("removed", Y),
         ("unit_price", F), ("quantity", H), ("discount", F)),
+    "shop_orders": _struct(
+        ("shop_order_id", L), ("account_id", L), ("company_name", S), ("address", S),
+        ("city", S), ("postal_code", S), ("country", S), ("phone", S), ("placed_at", N)),
+    "shop_lines": _struct(
+        ("shop_order_id", L), ("product_id", L), ("quantity", H), ("arrived_at", N)),
 }
 
 # The eleven tables of the model, in the order reports list them.
