@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.sized_join import join_ids
@@ -24,6 +24,7 @@ from orderlens.session import stage_table
 WORDS = 5
 PERCENT = 80
 SMALL_GROUP = 16
+COMPARISON_ROWS = 0.5   # what comparing two sets costs, in rows of a join
 _ODD = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -131,31 +132,63 @@ def _hub_pairs(postings: DataFrame, least: Column) -> DataFrame:
         .agg(F.count("*").alias("common")).where("common > size / 10").select("a", "b")
 
 
-def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that share as many tokens as similar sets must.
-
-    What a document shares with no other one at all belongs to no intersection. Two documents
-    that were compared with the same hub share no more of its tokens than either has, and
-    beyond these only tokens that each shares with others. This rules out nearly all pairs
-    within a group of near copies that the hub did not link.
+def _crossing_tokens(sets: DataFrame) -> DataFrame:
+    """(doc_id, size, component, token, spread): the tokens that occur in several components, with
+    the number of documents that have them. No others are common to documents not yet linked."""
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [np.frombuffer(t, np.int64) for t in batch["tokens"]]
+            rows = batch[["doc_id", "size", "component"]]
+            yield rows.loc[rows.index.repeat([len(p) for p in parts])] \
+                .assign(token=np.concatenate([*parts, np.zeros(0, np.int64)]))
+
+    rows = sets.select("doc_id", "size", "component", "tokens") \
+        .mapInPandas(tokens, "doc_id long, size long, component long, token long")
+    crossing = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("spread")).where("low != high")
+    return rows.join(stage_table(crossing.select("token", "spread")), "token")
+
+
+def _ordered_prefixes(tokens: DataFrame, percent: int) -> DataFrame:
+    """The prefixes of all documents, rarest tokens first: (token, doc_id, size, component, place,
+    matches).
+
+    Tokens within one component come before all others and take up places, but none is listed. A
+    prefix that demands one shared token is as long as what a similar document may lack. Each
+    token more that it demands makes it one longer. Documents that meet there cost a row for each
+    token and a comparison for each document that shares enough of them; ``matches`` is the demand
+    for which the token counts promise the least.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("spread", "token")
+    least = F.ceil(F.col("size") * percent / 100)   # tokens shared with any similar document
+    placed = tokens.withColumn("crossing", F.count("*").over(Window.partitionBy("doc_id"))) \
+        .where(F.col("crossing") >= least) \
+        .withColumn("place", F.col("size") - F.col("crossing") + F.row_number().over(in_order) - 1) \
+        .withColumn("met", F.sum(F.col("spread") - 1).over(in_order)) \
+        .withColumn("demand", F.col("place") - (F.col("size") - least) + 1)
+    cost = F.col("met") * (1 + COMPARISON_ROWS / F.col("demand"))
+    chosen = F.min_by(F.when(F.col("demand") > 0, F.col("demand")), F.when(F.col("demand") > 0, cost))
+    return placed.withColumn("matches", chosen.over(Window.partitionBy("doc_id"))) \
+        .where("demand <= matches").select("token", "doc_id", "size", "component", "place", "matches")
+
+
+def _all_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different components that may be similar by the prefixes they share.
+
+    A shared token counts only where both documents have enough tokens left from it on. In a large
+    group of near copies, the edits of those that are not linked to the original fill so many
+    places that its tokens, which all of them have, come too late to count.
     """
-    split = postings.groupBy("token").agg(F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low != high")
-    live = stage_table(postings.join(stage_table(split.select("token")), "token"))
-    other = live.select("token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"),
-                        F.col("component").alias("b_component"), F.col("matches").alias("b_matches"), F.col("hub").alias("b_hub"),
-                        F.col("of_hub").alias("b_of_hub"))
-    beyond = F.least(F.col("matches") - F.col("of_hub"), F.col("b_matches") - F.col("b_of_hub"))
-    both = F.when(F.col("hub") == F.col("b_hub"), F.least("of_hub", "b_of_hub")
-                  + F.greatest(beyond, F.lit(0))).otherwise(F.least("matches", "b_matches"))
-    smaller = F.least("size", "b_size")
-    return live.join(other, "token") \
-        .where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("b_component"))
-               & (smaller * 100 >= F.greatest("size", "b_size") * percent)
-               & (both * 100 >= (F.col("size") + F.col("b_size") - both) * percent)) \
-        .groupBy(F.col("doc_id").alias("a"), "b", smaller.alias("smaller")) \
-        .agg(F.count("*").alias("common")) \
-        .where(F.col("common") > F.floor(F.col("smaller") / 5)).select("a", "b")
+    other = prefixes.select("token", *[F.col(c).alias(f"b_{c}") for c in prefixes.columns if c != "token"])
+    needed = F.ceil((F.col("size") + F.col("b_size")) * percent / (100 + percent))
+    left = F.least(F.col("size") - F.col("place"), F.col("b_size") - F.col("b_place"))
+    demand = F.least("matches", "b_matches")
+    return prefixes.join(other, "token") \
+        .where((F.col("doc_id") < F.col("b_doc_id")) & (F.col("component") != F.col("b_component"))
+               & (F.least("size", "b_size") * 100 >= F.greatest("size", "b_size") * percent)
+               & (left + demand > needed)) \
+        .groupBy(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b"), demand.alias("demand")) \
+        .agg(F.count("*").alias("common")).where("common >= demand").select("a", "b")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,15 +208,6 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stage_table(found.withColumn("linked", F.col("common") * 100 >= union * percent))
 
 
-def _nearest_hubs(compared: DataFrame) -> DataFrame:
-    """(doc_id, hub, of_hub): the hub each document shares most tokens with, and how many; a
-    hub is its own."""
-    rows = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("hub"), "common").union(
-        compared.select("a", "a", "a_size"))
-    return stage_table(rows.groupBy("doc_id").agg(F.max_by("hub", "common").alias("hub"),
-                                                  F.max("common").alias("of_hub")))
-
-
 def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``docs`` (doc_id, text), whose sets
     all differ: two similar documents are linked directly or through others."""
@@ -210,18 +234,20 @@ def similar_pairs(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
                          .where(F.col("matches") * 100 >= F.col("size") * percent).drop("size"))
     postings = join_ids(sets, shared, "doc_id", "inner").select(
         F.explode("prefix").alias("token"), "doc_id", "size", "matches")
-    known, compared = postings.withColumn("component", F.col("doc_id")), None
+    known, links = postings.withColumn("component", F.col("doc_id")), None
     # The original of a group of copies shares most tokens and has fewest of its own.
     for least in (-F.col("matches"), (F.col("size") - F.col("matches")) / F.col("size")):
         found = _compared(stage_table(_hub_pairs(known, least)), sets, percent)
-        compared = found if compared is None else compared.unionByName(found)
-        links = compared.where("linked").select("a", "b")
+        found = found.where("linked").select("a", "b")
+        links = found if links is None else links.unionByName(found)
         parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         parts = stage_table(parts.select(F.col("node").alias("doc_id"), "component"))
         known = join_ids(postings, parts, "doc_id", "left") \
             .withColumn("component", F.coalesce("component", "doc_id"))
-    known = join_ids(known, _nearest_hubs(compared), "doc_id", "left")
-    rest = _compared(stage_table(_all_pairs(known, percent)), sets, percent)
+    apart = join_ids(join_ids(sets, shared, "doc_id", "left_semi"), parts, "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    prefixes = stage_table(_ordered_prefixes(_crossing_tokens(apart), percent))
+    rest = _compared(stage_table(_all_pairs(prefixes, percent)), sets, percent)
     return links.unionByName(rest.where("linked").select("a", "b"))
 
 

@@ -120,3 +120,23 @@ def test_similar_vectors_match_brute_force(spark):
     assert (found <= near.sum(1)).all() and found.sum() >= 0.99 * near.sum() > 0
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(1500, 1506))
     assert embedding_dedup.near_duplicate_groups(df.limit(0)).count() == 0
+
+
+def test_candidates_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    """Copies with so many edits that the original is not similar, nor are the copies to each other."""
+    made = []
+    whole = jaccard_join._all_pairs
+    monkeypatch.setattr(jaccard_join, "_all_pairs", lambda *a: made.append(whole(*a)) or made[-1])
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(200)]
+    for copies in (100, 400):
+        texts = [original]
+        for _ in range(copies):
+            texts.append(list(original))
+            for at in rng.sample(range(200), 8):
+                texts[-1][at] = f"x{rng.randrange(30)}"
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        groups = jaccard_join.near_duplicates(docs).select("component_id").distinct().count()
+        assert groups > 0.9 * copies
+    few, many = (pairs.count() for pairs in made)
+    assert many <= 6 * max(few, 20)
