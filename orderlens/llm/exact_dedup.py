@@ -2,7 +2,8 @@
 
 The index is a table bucketed and sorted by text digest. A batch of new documents is
 reduced to its distinct digests, a sort-merge anti-join finds those the index lacks, and
-only these are appended, so the index side of the join is never shuffled or sorted again.
+only these are appended. The index side of that join is never shuffled: each of its buckets
+meets the digests that belong there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.session import run_folder, stage_table
+from orderlens.sources.tables import file_system
 
 
 def create_digest_index(spark: SparkSession, name: str, location: str,
@@ -31,16 +33,20 @@ def create_digest_index(spark: SparkSession, name: str, location: str,
 
 
 def deduplicate_batch(docs: DataFrame, index: str, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", batch: str | None = None) -> DataFrame:
     """Adds a batch to the index and returns one row per document with its fate.
 
+    ``batch`` names the batch. A job that may be stopped and run again gives the same documents
+    the same name each time: what the first attempt has put into the index is then the batch's
+    own, and the answer is the same. Without a name, every call is a batch of its own.
+
     Of equal texts in the batch the largest id stays, unless an earlier batch already holds
     the text: then none does, and ``keep_id`` names the earlier document. A null text counts
     as empty. Rows repeated with the same id and text are one document, counted in
     ``group_size`` each time. Null ids stay only where all ids of a text are null.
     """
     spark = docs.sparkSession
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     rows = stage_table(docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256"))
@@ -64,20 +70,27 @@ def deduplicate_batch(docs: DataFrame, index: str, id_col: str = "doc_id",
         "text_sha256", "copies")
 
 
+def _once(docs: DataFrame, **columns: str) -> DataFrame:
+    """``deduplicate_batch`` against an index made for this call alone. The index is removed once
+    all is decided: the result rests on stored tables of its own."""
+    spark = docs.sparkSession
+    name, folder = f"text_digests_{uuid.uuid4().hex}", run_folder(spark, "text-digests")
+    fate = deduplicate_batch(docs, create_digest_index(spark, name, folder), **columns)
+    spark.sql(f"DROP TABLE {name}")
+    fs, path = file_system(spark, folder)
+    fs.delete(path, True)
+    return fate
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document of ``documents`` with the copy that stays, through a new index."""
-    index = create_digest_index(spark, f"text_digests_{uuid.uuid4().hex}",
-                                run_folder(spark, "text-digests"))
-    return deduplicate_batch(spark.read.parquet(f"{root}/documents.parquet"), index)
+    return _once(spark.read.parquet(f"{root}/documents.parquet"))
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were."""
-    spark = docs.sparkSession
-    index = create_digest_index(spark, f"text_digests_{uuid.uuid4().hex}",
-                                run_folder(spark, "text-digests"))
-    fate = deduplicate_batch(docs, index, id_col, text_col).where("kept").select(
+    fate = _once(docs, id_col=id_col, text_col=text_col).where("kept").select(
         F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha"),
         F.col("copies").alias("__copies"))
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)

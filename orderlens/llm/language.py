@@ -1,6 +1,6 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
-Each cell of the filter holds a bitmask with one bit per language, so looking an n-gram up
+Each cell of the filter holds bitmasks with one bit per language, so looking an n-gram up
 returns every language that has it at once. A text's language is the one whose bit is set
 for most of its n-grams, after taking out the hits that chance alone would give.
 """
@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_LANGUAGES = 63
 SAMPLE_DOCS = 3_000        # labelled documents to learn from, for each language
-GRAMS_PER_LANGUAGE = 30_000
+GRAMS_PER_LANGUAGE = 30_000  # most frequent n-grams that a language keeps in the filter
 CELLS = 1 << 20
 HASHES = 3
 SIZES = (2, 3, 4)
@@ -27,10 +26,16 @@ _SLICE = 1 << 20           # characters handled at once, so long texts take cons
 
 def letter_grams(text: str) -> Iterator[np.ndarray]:
     """Hashed letter n-grams of a text, in slices. Case is folded and everything between two
-    words counts as one space."""
-    for start in range(0, len(text), _SLICE):
-        words = "".join([c if c.isalpha() else " " for c in text[start:start + _SLICE].lower()]) \
-            if not text.isascii() else text[start:start + _SLICE].lower().translate(_ASCII_SPACES)
+    words counts as one space. Slices end between words."""
+    end = 0
+    while end < len(text):
+        start, end = end, min(end + _SLICE, len(text))
+        if end < len(text):
+            gap = max(text.rfind(c, start + 1, end) for c in " \n")
+            end = gap if gap > 0 else end
+        part = text[start:end].lower()
+        words = "".join([c if c.isalpha() else " " for c in part]) \
+            if not text.isascii() else part.translate(_ASCII_SPACES)
         codes = np.frombuffer(f" {' '.join(words.split())} ".encode("utf-32-le"), "<u4")
         codes = codes.astype(np.uint64)
         if len(codes) < 3:
@@ -53,7 +58,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """The filter: ``cells`` with a bit per language, and how often chance sets each bit."""
+    """The filter: ``cells`` with a bit per language, 64 to a mask, and how often chance sets each
+    bit."""
     languages: list[str]
     cells: np.ndarray
     chance: np.ndarray
@@ -61,10 +67,10 @@ class LanguageFilter:
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray,
               n_cells: int = CELLS) -> LanguageFilter:
-        cells = np.zeros(n_cells, np.uint64)
+        cells = np.zeros((n_cells, -(-len(languages) // 64)), np.uint64)
         for at in cls._places(grams, n_cells):
-            np.bitwise_or.at(cells, at, np.uint64(1) << owners.astype(np.uint64))
-        fill = np.array([((cells >> np.uint64(k)) & np.uint64(1)).mean()
+            np.bitwise_or.at(cells, (at, owners // 64), np.uint64(1) << (owners % 64).astype(np.uint64))
+        fill = np.array([(cells[:, k // 64] >> np.uint64(k % 64) & np.uint64(1)).mean()
                          for k in range(len(languages))])
         return cls(languages, cells, fill ** HASHES)
 
@@ -75,7 +81,7 @@ class LanguageFilter:
             yield ((low + np.uint64(k) * high) % np.uint64(n_cells)).astype(np.int64)
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the languages that may contain it."""
+        """For each n-gram, the masks of the languages that may contain it."""
         found = None
         for at in self._places(grams, len(self.cells)):
             found = self.cells[at] if found is None else found & self.cells[at]
@@ -87,7 +93,7 @@ class LanguageFilter:
         for grams in letter_grams(text or ""):
             masks = self.masks(grams)
             total += len(grams)
-            hits += [np.count_nonzero(masks & (np.uint64(1) << np.uint64(k)))
+            hits += [np.count_nonzero(masks[:, k // 64] & (np.uint64(1) << np.uint64(k % 64)))
                      for k in range(len(hits))]
         if not total or not self.languages:
             return UNKNOWN, 0.0, 0.0
@@ -98,23 +104,23 @@ class LanguageFilter:
 
 
 def train_filter(labelled: DataFrame, lang_col: str = "lang", id_col: str = "doc_id",
-                 text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> LanguageFilter:
+                 text_col: str = "text", sample_docs: int = SAMPLE_DOCS,
+                 grams_per_language: int = GRAMS_PER_LANGUAGE) -> LanguageFilter:
     """Learns from about ``sample_docs`` documents per language, chosen by a hash of their id.
 
     An n-gram belongs to a language that uses it at least half as often as the language that
-    uses it most; each language keeps its ``GRAMS_PER_LANGUAGE`` most frequent ones. Rows
-    without language or text are passed over.
+    uses it most; each language keeps its ``grams_per_language`` most frequent ones, of equally
+    frequent ones those with the smallest hash. There may be any number of languages. Rows
+    without language or text are passed over; a table without labels, or without rows, gives a
+    filter that calls every text ``und``.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
                            F.col(text_col).alias("text")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang") \
-        .limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a filter holds up to {MAX_LANGUAGES} languages")
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in sizes]
     if not languages:
-        return LanguageFilter([], np.zeros(1, np.uint64), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, 0), np.uint64), np.zeros(0))
     scale = 1 << 20
     chosen = F.lit(False)
     for r in sizes:
@@ -139,7 +145,7 @@ def train_filter(labelled: DataFrame, lang_col: str = "lang", id_col: str = "doc
     kept = counts.where("n > 1").withColumn("share", share) \
         .withColumn("most", F.max("share").over(Window.partitionBy("gram"))) \
         .where("share >= 0.5 * most").withColumn("place", F.row_number().over(top)) \
-        .where(F.col("place") <= GRAMS_PER_LANGUAGE).select("lang", "gram").toPandas()
+        .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas()
     return LanguageFilter.build(languages, kept["gram"].to_numpy(np.int64).view(np.uint64),
                                 kept["lang"].to_numpy(np.int64))
 
@@ -175,3 +181,15 @@ def in_any_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
     a letter. Labels play no part, as a language that no row is labelled with would look like
     noise to a filter learned from the others."""
     return docs.where(F.col(text_col).rlike(r"\p{L}"))
+
+
+def with_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """The rows of ``in_any_language``, where a missing language is filled in with the one that a
+    filter learned from the labelled rows finds. Languages already given stay. Without labelled
+    rows, missing ones stay missing. All other columns, repeated rows and null ids stay as they
+    are, and an empty table stays empty."""
+    model = train_filter(docs, lang_col, id_col, text_col)
+    unlabelled = F.when(F.col(lang_col).isNull(), F.col(text_col))
+    found = F.nullif(identify(model, unlabelled)["lang"], F.lit(UNKNOWN))
+    return in_any_language(docs, text_col).withColumn(lang_col, F.coalesce(F.col(lang_col), found))

@@ -245,9 +245,10 @@ def joined(rows: list[tuple[list, list[int]]]) -> list[tuple[list, list[int]]]:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          sample_docs: int = SAMPLE_DOCS) -> ShapeCrf:
-    """Trains from all distinct labelled token sequences of up to ``sample_docs`` texts with
-    digits, chosen by a hash of their id."""
+          sample_docs: int = SAMPLE_DOCS, max_tokens: int = 60) -> ShapeCrf:
+    """Trains from the distinct labelled sequences of up to ``max_tokens`` tokens in up to
+    ``sample_docs`` texts with digits, chosen by a hash of their id. The limits bound what is
+    learned from; texts and sequences of any length are searched."""
     sample = docs.where(F.col(text_col).rlike("[0-9]")) \
         .select(F.xxhash64(F.col(id_col), F.lit(5)).alias("h"), F.col(id_col).alias("id")) \
         .orderBy("h", "id").limit(sample_docs).select("id").distinct()
@@ -257,7 +258,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def label(batches):
         for batch in batches:
             rows = {(tuple(f), tuple(tags)) for t in batch["text"] for f, tags in label_tokens(t)
-                    if len(f) <= 60}
+                    if len(f) <= max_tokens}
             yield pd.DataFrame({"features": [[list(t) for t in f] for f, _ in rows],
                                 "tags": [list(tags) for _, tags in rows]})
 

@@ -25,7 +25,7 @@ QUOTED_WEIGHT = 0.25
 FUZZY_WEIGHT = 0.5
 THRESHOLD = 0.7
 WORD = re.compile(r"\w+")
-QUOTES = re.compile(r"\"[^\"\n]{1,300}\"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“”\n]{1,300}[“”]")
+QUOTES = re.compile(r"\"[^\"\n]+\"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]")  # within a line, of any length
 
 
 class FuzzyLexicon:
@@ -186,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return ToxicityModel(FuzzyLexicon([]))
     evidence = F.col("toxic") * -math.log(base)
     terms = [r["word"] for r in counted.where((evidence >= 12) & (F.col("clean") <= 0.02 * F.col("toxic")))
-             .orderBy(F.desc("toxic"), "word").limit(5_000).collect()]
+             .orderBy(F.desc("toxic"), "word").collect()]
     model = ToxicityModel(FuzzyLexicon(terms))
     seen = sample.select("toxic", hits(model, F.col("text")).alias("hit")) \
         .select("toxic", "hit.terms", "hit.fuzzy").toPandas()

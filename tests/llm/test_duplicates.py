@@ -42,12 +42,23 @@ def test_digest_index_keeps_earlier_batches(spark, scratch_dir):
     assert spark.table(index).count() == 3
 
 
+def test_a_batch_that_runs_again_gets_the_same_answer(spark, scratch_dir):
+    index = exact_dedup.create_digest_index(spark, "digests_of_repeated_batch", scratch_dir + "/index", 4)
+    exact_dedup.deduplicate_batch(spark.createDataFrame([(1, "old")], "doc_id long, text string"), index)
+    docs = spark.createDataFrame([(5, "old"), (6, "a"), (7, "a"), (8, "b")], "doc_id long, text string")
+    # As after a stop: the index has the batch already, and its result was never stored.
+    runs = [sorted(map(tuple, exact_dedup.deduplicate_batch(docs, index, batch="monday").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and [r[3] for r in runs[0]] == [False, False, True, True]
+    assert spark.table(index).count() == 3
+
+
 def test_one_row_of_each_text_stays(spark):
     docs = spark.createDataFrame([(1, "a", "x", "y"), (1, "a", "x", "y"), (2, "b", None, None),
                                   (None, "c", None, None)], DOC)
     kept = exact_dedup.without_exact_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == ["a", "b", "c"]
     assert exact_dedup.without_exact_duplicates(docs.limit(0)).count() == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("text_digests_")]
 
 
 def test_repeated_bytes_match_brute_force(spark):

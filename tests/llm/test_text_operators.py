@@ -190,3 +190,10 @@ def test_held_out_toxicity(spark, small_dir, toxic):
     rows = toxicity.document_toxicity(spark, small_dir).join(labels, "doc_id").where("held_out")
     rows = rows.where(f"toxic = {toxic}")
     assert rows.where(f"predicted = {toxic}").count() >= (0.7 if toxic else 0.98) * rows.count() > 0
+
+
+def test_long_quotations_count_as_quotations():
+    model = toxicity.ToxicityModel(toxicity.FuzzyLexicon(["scumbag"]))
+    filler = "calm words " * 100
+    quoted = model.features(f'They wrote "{filler} scumbag {filler}" again.')
+    assert 0 < quoted[0] < model.features(f"{filler} scumbag {filler}")[0]
