@@ -67,6 +67,13 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(summarize, "doc_id long, size long, digest string")
 
 
+def _few_at_once(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, where each of them is about to give hundreds."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows].reset_index(drop=True)
+
+
 def _matches(docs: DataFrame, sets_of: Callable) -> DataFrame:
     """(doc_id, size, matches): how many tokens each document shares with any other one.
 
@@ -74,7 +81,7 @@ def _matches(docs: DataFrame, sets_of: Callable) -> DataFrame:
     documents never gathers their rows in one task.
     """
     def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             sizes, parts = sets_of(batch)
             tokens = np.concatenate([*parts, np.zeros(0, np.uint64)])
             doc = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
@@ -136,7 +143,7 @@ def _crossing_tokens(sets: DataFrame) -> DataFrame:
     """(doc_id, size, component, token, spread): the tokens that occur in several components, with
     the number of documents that have them. No others are common to documents not yet linked."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             parts = [np.frombuffer(t, np.int64) for t in batch["tokens"]]
             rows = batch[["doc_id", "size", "component"]]
             yield rows.loc[rows.index.repeat([len(p) for p in parts])] \
