@@ -39,9 +39,9 @@ def _snapshot_sink(folder: str):
     return write
 
 
-def _latest(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The complete result published by the highest batch id in ``folder`` whose write has
-    finished.
+def _latest(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """The complete result published by the highest batch id in ``folder`` (below ``before``, if
+    given) whose write has finished.
 
     Batch folders are listed from the file system, so only the latest one is read,
     however many batches the stream has run.
@@ -55,6 +55,7 @@ def _latest(spark: SparkSession, folder: str, schema) -> DataFrame:
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
            if st.isDirectory() and st.getPath().getName().startswith("batch=")
            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    ids = [i for i in ids if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(os.path.join(folder, f"batch={max(ids)}"))

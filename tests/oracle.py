@@ -16,7 +16,8 @@ import duckdb
 
 TABLES = ["order_lines", "order_headers", "customers", "products", "categories",
           "suppliers", "employees", "employee_territories", "territories",
-          "sales_regions", "shippers", "dump_lines", "product_costs", "order_line_changes"]
+          "sales_regions", "shippers", "dump_lines", "product_costs", "order_line_changes",
+          "shop_orders", "shop_lines"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -15,7 +15,7 @@ from tests.oracle import diff, duck, duck_rows, same, spark_rows
 MODULES = [f"orderlens.plans.{name}" for name in (
     "products", "countries", "categories", "periods", "staff", "logistics", "customers",
     "quality", "loading", "dump", "hierarchy", "baskets", "earnings", "prices", "refreshing",
-    "loyalty", "cube")] + ["orderlens.streaming.jobs"]
+    "loyalty", "cube", "stock", "growth")] + ["orderlens.streaming.jobs", "orderlens.streaming.alerts"]
 
 
 def _pairs():
