@@ -133,6 +133,34 @@ def test_similar_vectors_match_brute_force(spark):
     assert embedding_dedup.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_identical_vectors_and_a_group_wider_than_a_window(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 16)
+    rng = np.random.default_rng(3)
+    hub = rng.normal(size=8)
+    group = hub + rng.normal(scale=0.02, size=(150, 8))  # all alike, many windows wide
+    rest = rng.normal(size=(300, 8))
+    vectors = np.concatenate([group, np.repeat(rest[:1], 60, axis=0), rest]).astype("float32")
+    order = rng.permutation(len(vectors))
+    rows = [(int(i), vectors[k].tolist()) for i, k in enumerate(order)]
+    df = spark.createDataFrame(rows + rows[:5], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r for r in embedding_dedup.near_duplicate_groups(df).collect()}
+    exact = vectors[order].astype(float)
+    unit = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    found = np.array([got[i]["n_links"] for i in range(len(order))])
+    assert (found <= near.sum(1)).all() and found.sum() >= 0.995 * near.sum()
+    for members in (order < 150, (order >= 150) & (order <= 210)):
+        assert {got[int(i)]["component_id"] for i in np.flatnonzero(members)} == {np.flatnonzero(members)[0]}
+
+
+def test_an_id_with_several_vectors_joins_their_groups(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [1.0, 0.01]), (3, [0.0, 2.0]), (None, [1.0, 0.0]), (9, [1.0, -1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: tuple(r)[1:] for r in embedding_dedup.near_duplicate_groups(df).collect()}
+    assert got == {3: (1, 3, True), 5: (2, 3, False), 7: (1, 3, False), 9: (0, 9, True)}
+
+
 def test_candidates_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     """Copies with so many edits that the original is not similar, nor are the copies to each other."""
     made = []
