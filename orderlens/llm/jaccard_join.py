@@ -24,7 +24,7 @@ from orderlens.session import stage_table
 WORDS = 5
 PERCENT = 80
 SMALL_GROUP = 16
-COMPARISON_ROWS = 0.5   # what comparing two sets costs, in rows of a join
+COMPARISON_ROWS = 4     # what comparing two sets costs, in rows of a join
 _ODD = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
