@@ -76,6 +76,9 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+_staged: list[str] = []   # folders that stage_table has written in this process
+
+
 def stage_table(df):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -84,6 +87,8 @@ def stage_table(df):
     it for statistics, the table read back carries no plan at all, so a loop that feeds
     each round's result into the next, often more than once, plans in constant time
     per round instead of time that doubles each round.
+
+    The table stays until ``release_tables`` is called, as results may still read it.
     """
     import uuid
 
@@ -93,10 +98,27 @@ def stage_table(df):
     if not base:
         base = checkpoint_dir(spark, _shared_folder(spark))
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    _staged.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def release_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables that ``stage_table`` has written in this process, and
+    return how many there were.
+
+    Call it once the results of all jobs are stored: a DataFrame that still reads such a table
+    fails afterwards. Tables of other processes in the same folder stay.
+    """
+    jvm = spark.sparkContext._jvm
+    released = 0
+    while _staged:
+        path = jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        released += bool(fs.delete(path, True))
+    return released
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for the results of one run of job ``name``.
 
