@@ -46,28 +46,32 @@ def load_byte_encoder(path: str) -> tiktoken.Encoding:
 
 def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: int = 0,
                  with_ids: bool = False, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", kept_col: str | None = None) -> DataFrame:
     """The pieces of every document: its ids and ``end_id``, cut only where they exceed
     ``capacity``; then all pieces but the first are full. A null text counts as empty.
-    ``with_ids`` adds the token ids of each piece."""
+    ``with_ids`` adds the token ids of each piece, ``kept_col`` a text column of ``docs``."""
+    schema = PIECE_SCHEMA + ", ids array<int>" * with_ids + (f", `{kept_col}` string" if kept_col else "")
     names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_byte_encoder(path)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            rows, kept = [], []
+            for doc, text, value in zip(batch["doc_id"], batch["text"], batch["kept"]):
                 ids = np.array([*encoder.encode(text, allowed_special="all"), end_id], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
+                kept += [value] * (len(edges) - 1)
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     row = (doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                     rows.append((*row, ids[a:b].astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=names)
+            pieces = pd.DataFrame(rows, columns=names)
+            yield pieces.assign(**{kept_col: kept}) if kept_col else pieces
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        (F.col(kept_col) if kept_col else F.lit(None)).cast("string").alias("kept"))
+    return texts.mapInPandas(cut, schema)
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -115,51 +119,64 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, apart: str | None = None) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     ``pieces`` is read several times and should be a stored table. No piece is split, and the
     pieces of a sequence follow each other without gaps. Rows repeated in full are pieces of
-    their own. No rows in, none out.
+    their own. No rows in, none out. Pieces that differ in the text column ``apart`` share no
+    sequence; those without a value there are kept together.
     """
     spark = pieces.sparkSession
     salts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    held = salted.groupBy("length", "salt").agg(F.count("*").alias("held"))
-    counts = {r["length"]: r["n"] for r in
-              held.groupBy("length").agg(F.sum("held").alias("n")).collect()}
-    if counts and not 1 <= min(counts) <= max(counts) <= capacity:
+    group = F.coalesce(F.col(apart), F.lit("")) if apart else F.lit("")
+    salted = pieces.withColumn("group", group) \
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
+    held = salted.groupBy("group", "length", "salt").agg(F.count("*").alias("held"))
+    counts: dict[str, dict[int, int]] = {}
+    for r in held.groupBy("group", "length").agg(F.sum("held").alias("n")).collect():
+        counts.setdefault(r["group"], {})[r["length"]] = r["n"]
+    if not all(1 <= length <= capacity for lengths in counts.values() for length in lengths):
         raise ValueError(f"pieces must hold 1 to {capacity} tokens")
-    plan = np.array(sorted(best_fit_plan(counts, capacity)), np.int64).reshape(-1, 5)
-    keys = plan[:, 0] << 48 | plan[:, 1]
+    # A class is a length within a group. Each group numbers its sequences after those before it.
+    number = {name: k for k, name in enumerate(sorted(counts))}
+    rows, sequences = [], 0
+    for name, k in number.items():
+        rows += [(k * (capacity + 1) + length, rank, sequences + first, each, offset)
+                 for length, rank, first, each, offset in best_fit_plan(counts[name], capacity)]
+        sequences += sum(counts[name].values())
+    plan = np.array(sorted(rows), np.int64).reshape(-1, 5)
+    keys = plan[:, 0] << 40 | plan[:, 1]
 
     before = held.withColumn("before", F.sum("held").over(
-        Window.partitionBy("length").orderBy("salt")) - F.col("held")).drop("held")
-    own = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
+        Window.partitionBy("group", "length").orderBy("salt")) - F.col("held")).drop("held")
+    own = Window.partitionBy("group", "length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
     ranked = salted.withColumn("rank", F.row_number().over(own) - 1) \
-        .join(before, ["length", "salt"]) \
+        .join(before, ["group", "length", "salt"]) \
         .withColumn("rank", F.col("rank") + F.col("before")).drop("salt", "before")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             length, rank = batch["length"].to_numpy(), batch.pop("rank").to_numpy()
-            row = plan[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
+            of_class = batch.pop("group").map(number).to_numpy(np.int64) * (capacity + 1) + length
+            row = plan[np.searchsorted(keys, of_class << 40 | rank, side="right") - 1]
             nth = rank - row[:, 1]
             batch["sequence_id"] = row[:, 2] + nth // row[:, 3]
             batch["offset"] = row[:, 4] + nth % row[:, 3] * length
             yield batch
 
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.drop("rank").schema]
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.drop("rank", "group").schema]
     return ranked.mapInPandas(place, ", ".join([*columns, "sequence_id long", "offset long"]))
 
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = CAPACITY,
-                   **columns: str) -> DataFrame:
-    """Tokenizes and packs ``docs``: one row per piece with its place in a sequence."""
+                   apart: str | None = None, **columns: str) -> DataFrame:
+    """Tokenizes and packs ``docs``: one row per piece with its place in a sequence. Documents that
+    differ in the text column ``apart`` share no sequence, and the rows show its value."""
     pieces = stage_table(token_pieces(docs, path or vocabulary_path(BYTE_FILE), capacity,
-                                      **columns))
-    return pack(pieces, capacity).select("doc_id", "piece", "start", "length", "ids_crc32",
-                                         "sequence_id", "offset")
+                                      kept_col=apart, **columns))
+    return pack(pieces, capacity, apart).select("doc_id", "piece", "start", "length", "ids_crc32",
+                                                "sequence_id", "offset", *[apart] * bool(apart))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -197,3 +197,21 @@ def test_long_quotations_count_as_quotations():
     filler = "calm words " * 100
     quoted = model.features(f'They wrote "{filler} scumbag {filler}" again.')
     assert 0 < quoted[0] < model.features(f"{filler} scumbag {filler}")[0]
+
+
+def test_a_training_sequence_holds_one_language(spark):
+    langs = ["en", "de", None]
+    docs = spark.createDataFrame([(k, "word " * (k % 40 + 1), langs[k % 3]) for k in range(300)],
+                                 "doc_id long, text string, lang string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in rows) == [(k, langs[k % 3]) for k in range(300)]
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append(r)
+    for members in sequences.values():
+        assert len({r["lang"] for r in members}) == 1
+        reached = 0
+        for r in sorted(members, key=lambda r: r["offset"]):
+            assert r["offset"] == reached
+            reached += r["length"]
+        assert reached <= packing.CAPACITY
