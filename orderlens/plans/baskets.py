@@ -47,18 +47,21 @@ def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
-def frequent_sets(baskets: DataFrame, min_orders: int) -> DataFrame:
+def frequent_sets(baskets: DataFrame, min_orders: int, baskets_per_task: int = 10_000) -> DataFrame:
     """(items, orders): every set of products that ``min_orders`` baskets or more hold, items
     ascending. ``baskets`` has one array ``items`` of distinct products per row.
 
     FP-growth gives each task the baskets of its share of the products, cut to what those need,
     and the task finds their sets in a prefix tree of its own. Candidate sets are never listed.
+    There is a share for every ``baskets_per_task`` baskets, so the trees do not grow with them.
     """
     total = baskets.count()
     if total == 0:
         return baskets.select("items", F.lit(0).cast("long").alias("orders"))
     # The estimator takes a share and rounds it up; half an order less keeps that exact.
-    model = FPGrowth(itemsCol="items", minSupport=max(0.0, (min_orders - 0.5) / total)).fit(baskets)
+    shares = max(baskets.sparkSession.sparkContext.defaultParallelism, -(-total // baskets_per_task))
+    model = FPGrowth(itemsCol="items", minSupport=max(0.0, (min_orders - 0.5) / total),
+                     numPartitions=shares).fit(baskets.repartition(shares))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
 
 

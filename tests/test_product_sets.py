@@ -36,3 +36,12 @@ def test_no_baskets(spark, scratch_dir):
     spark.createDataFrame([], "shop_order_id long, product_id long, quantity short, arrived_at timestamp_ntz") \
         .write.parquet(f"{scratch_dir}/shop_lines.parquet")
     assert frequent_product_sets(spark, scratch_dir).collect() == []
+
+
+def test_more_baskets_are_dealt_over_more_tasks(spark):
+    from orderlens.plans.baskets import frequent_sets
+    baskets = spark.createDataFrame([([1, 2, 3],), ([1, 2],)] * 50, "items array<long>")
+    found = frequent_sets(baskets, 50, baskets_per_task=5)
+    assert found.rdd.getNumPartitions() >= 20
+    assert {tuple(r["items"]): r["orders"] for r in found.collect()} == {
+        (1,): 100, (2,): 100, (3,): 50, (1, 2): 100, (1, 3): 50, (2, 3): 50, (1, 2, 3): 50}
