@@ -128,3 +128,21 @@ def test_pair_counts_with_big_orders_match_brute_force(spark, scratch_dir):
         got = {(r.product_a, r.product_b): r.orders
                for r in pair_counts(spark, root, 2, block=block).collect()}
         assert got == want, block
+
+
+def test_tasks_stay_small_as_tables_grow(spark):
+    from orderlens.session import fit_shuffles
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.files.maxPartitionBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        fit_shuffles(spark, 1 << 20)
+        assert {k: spark.conf.get(k) for k in keys} == before
+        fit_shuffles(spark, 1 << 30)
+        large = {k: int(spark.conf.get(k)) for k in keys}
+        assert large == {keys[0]: 256, keys[1]: 8 << 20, keys[2]: 16 << 20}
+        fit_shuffles(spark, 100 << 20)  # a smaller table does not take tasks back
+        assert {k: int(spark.conf.get(k)) for k in keys} == large
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
