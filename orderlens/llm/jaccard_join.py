@@ -179,23 +179,39 @@ def _ordered_prefixes(tokens: DataFrame, percent: int) -> DataFrame:
         .where("demand <= matches").select("token", "doc_id", "size", "component", "place", "matches")
 
 
-def _all_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that may be similar by the prefixes they share.
+def _meetings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components, once for each shared token from which on
+    both documents have enough tokens left to be similar. The first token that two similar
+    documents share is always one of these, however many shared tokens they demand.
 
-    A shared token counts only where both documents have enough tokens left from it on. In a large
-    group of near copies, the edits of those that are not linked to the original fill so many
-    places that its tokens, which all of them have, come too late to count.
+    In a large group of near copies, the edits of those that are not linked to the original fill so
+    many places that its tokens, which all of them have, come too late to count.
     """
-    other = prefixes.select("token", *[F.col(c).alias(f"b_{c}") for c in prefixes.columns if c != "token"])
+    early = prefixes.where(F.col("size") - F.col("place") >= F.ceil(F.col("size") * percent / 100)) \
+        .select("token", "doc_id", "size", "component", "place")
+    other = early.select("token", *[F.col(c).alias(f"b_{c}") for c in early.columns if c != "token"])
     needed = F.ceil((F.col("size") + F.col("b_size")) * percent / (100 + percent))
     left = F.least(F.col("size") - F.col("place"), F.col("b_size") - F.col("b_place"))
-    demand = F.least("matches", "b_matches")
-    return prefixes.join(other, "token") \
+    return early.join(other, "token") \
         .where((F.col("doc_id") < F.col("b_doc_id")) & (F.col("component") != F.col("b_component"))
                & (F.least("size", "b_size") * 100 >= F.greatest("size", "b_size") * percent)
-               & (left + demand > needed)) \
-        .groupBy(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b"), demand.alias("demand")) \
-        .agg(F.count("*").alias("common")).where("common >= demand").select("a", "b")
+               & (left >= needed)) \
+        .select(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b"))
+
+
+def _all_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different components that may be similar: those that meet and whose prefixes
+    share as many tokens as both documents demand."""
+    met = stage_table(_meetings(prefixes, percent).distinct())
+    whole = prefixes.groupBy("doc_id").agg(F.collect_list("token").alias("prefix"),
+                                           F.first("matches").alias("matches"))
+    whole = stage_table(join_ids(whole, met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                                 "doc_id", "left_semi"))
+    for side in ("a", "b"):
+        met = met.join(whole.select(F.col("doc_id").alias(side), F.col("prefix").alias(f"{side}_prefix"),
+                                    F.col("matches").alias(f"{side}_matches")), side)
+    return met.where(F.size(F.array_intersect("a_prefix", "b_prefix")) >= F.least("a_matches", "b_matches")) \
+        .select("a", "b")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -179,3 +179,24 @@ def test_candidates_grow_with_a_group_not_with_its_square(spark, monkeypatch):
         assert groups > 0.9 * copies
     few, many = (pairs.count() for pairs in made)
     assert many <= 6 * max(few, 20)
+
+
+def test_long_prefixes_do_not_make_all_copies_meet(spark, monkeypatch):
+    """Copies just too far from their original to be linked share nearly all of their tokens."""
+    met = []
+    whole = jaccard_join._meetings
+    monkeypatch.setattr(jaccard_join, "_meetings", lambda *a: met.append(whole(*a)) or met[-1])
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    texts = [original]
+    for copy in range(150):  # five made-up edits each
+        texts.append(list(original))
+        for at in rng.sample(range(4, 196, 6), 5):
+            texts[-1][at] = f"x{copy}"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [set(jaccard_join.shingle_set(" ".join(t)).tolist()) for t in texts]
+    linked = [(a, b) for a in range(151) for b in range(a + 1, 151)
+              if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == _components(range(151), linked)
+    assert met[0].count() <= 10 * len(texts)  # of 11,325 pairs
