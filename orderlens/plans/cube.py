@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.common import typed
 from orderlens.plans.model_sql import MODEL_SQL
+from orderlens.session import input_bytes
 from orderlens.sources.model import load_model
+from orderlens.sources.tables import table_path
+
+STORED_BYTES_PER_TASK = 1 << 20   # of order lines: a task holds eight rows for each of them
 
 DIMENSIONS = {"by_country": "country", "by_category": "category_name", "by_year": "year"}
 
@@ -19,12 +23,16 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     Orders are counted exactly: a subtotal counts an order once, however many categories it
     spans. Lines and orders are joined once. Their rows then lie together by order, and there each
     order is reduced to one row for every group it belongs to. The final count only adds these up,
-    so no order id is shuffled once more for each of the subtotals.
+    so no order id is shuffled once more for each of the subtotals. The orders are dealt over
+    enough tasks for these rows to stay in memory.
     """
     m = load_model(spark, root)
+    tasks = max(-(-input_bytes(spark, table_path(root, "order_lines")) // STORED_BYTES_PER_TASK),
+                spark.sparkContext.defaultParallelism)
     orders = m.orders_with_country("order_date") \
-        .select("order_id", "country", F.year("order_date").alias("year"))
-    cells = m.lines_with_category("gross").select("order_id", "category_name", "gross").join(orders, "order_id") \
+        .select("order_id", "country", F.year("order_date").alias("year")).repartition(tasks, "order_id")
+    lines = m.lines_with_category("gross").select("order_id", "category_name", "gross")
+    cells = lines.repartition(tasks, "order_id").join(orders, "order_id") \
         .groupBy("order_id", *DIMENSIONS.values()).agg(F.sum("gross").alias("gross"))
     kept = cells.withColumn("kept", F.explode(F.array(*[F.lit(i) for i in range(2 ** len(DIMENSIONS))])))
     for bit, (flag, column) in enumerate(DIMENSIONS.items()):
