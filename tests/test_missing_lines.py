@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ def _arrive(root, table, folder, parts, chosen):
     size = -(-len(rows) // parts)
     for i in chosen:
         pq.write_table(rows.slice(i * size, size), os.path.join(folder, f"part{i}.parquet"))
+        time.sleep(0.02)  # a stream takes files by their time; those of one instant have no order
 
 
 def test_a_batch_run_again_neither_loses_nor_repeats_alerts(spark, small_dir, scratch_dir):
