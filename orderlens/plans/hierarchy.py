@@ -47,19 +47,20 @@ def employee_reporting_levels(spark: SparkSession, root: str) -> DataFrame:
 def manager_team_sales(spark: SparkSession, root: str) -> DataFrame:
     """Team size, distinct team orders and team gross sales for every employee.
 
-    Sales are first reduced per employee (gross) and to distinct (employee, order)
-    pairs, then spread up the closure; an order reaches as many managers as its
-    employee has above them.
+    Sales are first summed per employee, and orders are counted by who took them: one
+    employee, or several where an order has several headers. Only these few rows are spread
+    up the closure, not the orders. An order that several members of a team took counts once.
     """
     m = load_model(spark, root)
     closure = ancestor_closure(_tree(m)).withColumnRenamed("node", "member")
-    lines = m.lines_with_orders("employee_id").where(F.col("employee_id").isNotNull())
-    member_gross = lines.groupBy(F.col("employee_id").alias("member")) \
-        .agg(F.sum("gross").alias("g"))
-    member_orders = lines.select(F.col("employee_id").alias("member"), "order_id").distinct()
+    taken = m.lines_with_orders("employee_id").where(F.col("employee_id").isNotNull()) \
+        .groupBy("order_id", "employee_id").agg(F.sum("gross").alias("g"))
+    member_gross = taken.groupBy(F.col("employee_id").alias("member")).agg(F.sum("g").alias("g"))
+    takers = taken.groupBy("order_id").agg(F.sort_array(F.collect_set("employee_id")).alias("takers")) \
+        .groupBy("takers").agg(F.count(F.lit(1)).alias("n"))
     sizes = closure.groupBy("anc").agg(F.count(F.lit(1)).alias("team_size"))
-    orders = closure.join(member_orders, "member").groupBy("anc") \
-        .agg(F.countDistinct("order_id").alias("team_orders"))
+    orders = closure.join(takers.withColumn("member", F.explode("takers")), "member") \
+        .select("anc", "takers", "n").distinct().groupBy("anc").agg(F.sum("n").alias("team_orders"))
     gross = closure.join(member_gross, "member").groupBy("anc") \
         .agg(F.sum("g").alias("team_gross_sales"))
     out = sizes.join(orders, "anc", "left").join(gross, "anc", "left").select(

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from orderlens.plans import (categories, countries, customers, logistics, periods,
+from orderlens.plans import (categories, countries, customers, hierarchy, logistics, periods,
                              products, staff)
 
 
@@ -63,3 +63,8 @@ def test_no_python_in_the_row_path(spark, small_dir, fn):
     plan = _plan(fn(spark, small_dir))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan \
         and "ArrowEvalPython" not in plan
+
+
+def test_team_orders_are_counted_before_they_reach_managers(spark, small_dir):
+    plan = hierarchy.manager_team_sales(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct order_id" not in plan
