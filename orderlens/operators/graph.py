@@ -53,8 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor each round whatever its shape: cliques and stars take one
     or two rounds, a chain as many as the logarithm of its length.
     """
-    edges = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")) \
-        .where("a is not null and b is not null")
+    # Read twice below; what finds the edges may be the dearest part of a job.
+    edges = stage_table(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                        .where("a is not null and b is not null"))
     links = stage_table(edges.where("a != b").select(F.least("a", "b").alias("a"),
                                                      F.greatest("a", "b").alias("b")).distinct())
     ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -66,3 +66,16 @@ def test_ancestor_closure_matches_walking_up(spark):
     df = spark.createDataFrame(list(parents.items()), "node long, parent long")
     got = {(r["node"], r["anc"]) for r in ancestor_closure(df).collect()}
     assert got == _ancestors(parents)
+
+
+def test_the_edges_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(edge):
+        seen.add(1)
+        return edge
+
+    edges = spark.sparkContext.parallelize([(1, 2), (2, 3), (5, 6)], 1).map(count)
+    groups = connected_components(spark.createDataFrame(edges, "src long, dst long"))
+    assert {tuple(r) for r in groups.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)}
+    assert seen.value == 3
