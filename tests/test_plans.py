@@ -3,12 +3,15 @@ pushed date filters, local top-per-group limits, and no Python in the row path."
 
 from __future__ import annotations
 
+import datetime
 import re
 
 import pytest
 
 from orderlens.plans import (categories, countries, customers, hierarchy, logistics, periods,
                              products, staff)
+from orderlens.sources.model import load_model
+from orderlens.sources.schemas import SCHEMAS
 
 
 def _plan(df) -> str:
@@ -65,6 +68,23 @@ def test_no_python_in_the_row_path(spark, small_dir, fn):
         and "ArrowEvalPython" not in plan
 
 
+def test_headers_are_shuffled_without_their_addresses(spark, small_dir):
+    text = _formatted(categories.top_product_per_category_year(spark, small_dir))
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (\[[^\n]*\])", text)
+    assert any("order_date" in cols or "year" in cols for cols in shuffled)
+    assert not any("ship_address" in cols for cols in shuffled)
+
+
+def test_headers_that_differ_elsewhere_stay_apart(spark, scratch_dir):
+    schema = SCHEMAS["order_headers"]
+    day = datetime.date(2024, 1, 5)
+    blank = dict.fromkeys(schema.fieldNames()) | {"order_id": 1}
+    rows = [blank | {"required_date": day}, blank | {"shipped_date": day}, blank | {"shipped_date": day}]
+    spark.createDataFrame([tuple(r.values()) for r in rows], schema) \
+        .write.parquet(f"{scratch_dir}/order_headers.parquet")
+    assert load_model(spark, scratch_dir).headers_with("order_id", "order_date").count() == 2
+
+
 def test_team_orders_are_counted_before_they_reach_managers(spark, small_dir):
     plan = hierarchy.manager_team_sales(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "distinct order_id" not in plan
