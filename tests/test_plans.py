@@ -8,8 +8,8 @@ import re
 
 import pytest
 
-from orderlens.plans import (categories, countries, customers, hierarchy, logistics, periods,
-                             products, staff)
+from orderlens.plans import (categories, countries, customers, hierarchy, logistics, models,
+                             periods, products, staff)
 from orderlens.sources.model import load_model
 from orderlens.sources.schemas import SCHEMAS
 
@@ -85,6 +85,11 @@ def test_headers_that_differ_elsewhere_stay_apart(spark, scratch_dir):
     assert load_model(spark, scratch_dir).headers_with("order_id", "order_date").count() == 2
 
 
+def test_forecast_sums_the_order_lines_once(spark, small_dir):
+    schemas = _read_schemas(models.monthly_category_units(load_model(spark, small_dir)))
+    assert sum("quantity" in s for s in schemas) == 0 < sum("units" in s for s in schemas)
+
+
 def test_team_orders_are_counted_before_they_reach_managers(spark, small_dir):
     plan = hierarchy.manager_team_sales(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "distinct order_id" not in plan
