@@ -2,8 +2,8 @@
 links join into, and larger sets that the web shop often sells together.
 
 Pairs start from the distinct (order, product) pairs of the order lines. A pair of
-products can only be on two orders if each product is, so rarer products leave before
-any pairs are formed. An order's products are cut into blocks and every two blocks meet
+products can only be on two orders if each product is on two lines, so rarer products leave
+before any pairs are formed. An order's products are cut into blocks and every two blocks meet
 under a key of their own, so the pairs of a very large order are formed by many tasks.
 Pair counts are combined map-side.
 """
@@ -20,6 +20,17 @@ from orderlens.session import stage_table
 from orderlens.sources.tables import read_table
 
 
+def without_rare_products(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The lines of products that are on ``min_lines`` lines or more.
+
+    The products are stored first. The join then sends them to every task while they are few,
+    or else splits a product on very many lines over several tasks.
+    """
+    frequent = stage_table(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+                           .where(F.col("n") >= min_lines).select("product_id"))
+    return lines.join(frequent, "product_id", "left_semi")
+
+
 def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
                 block: int = 256) -> DataFrame:
     """(product_a < product_b, orders) for pairs on at least ``min_orders`` orders.
@@ -28,11 +39,8 @@ def pair_counts(spark: SparkSession, root: str, min_orders: int = 2,
     of an order each time. A row is copied once for each block it meets, and one key holds
     at most about ``block`` squared pairs.
     """
-    baskets = read_table(spark, root, "order_lines").select("order_id", "product_id") \
-        .distinct()
-    frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= min_orders).select("product_id")
-    kept = stage_table(baskets.join(frequent, "product_id", "left_semi"))
+    lines = read_table(spark, root, "order_lines").select("order_id", "product_id")
+    kept = stage_table(without_rare_products(lines, min_orders).distinct())
     sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"),
                                          F.count(F.lit(1)).alias("k")).where("k >= 2")
     placed = kept.join(sizes, "order_id").withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.plans.baskets import without_rare_products
 from orderlens.session import fit_shuffles
 
 KEYS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -41,3 +42,9 @@ def test_catalogue_join_splits_a_heavy_product(spark, large_tables):
     rows, plan = _count_and_plan(_lines(spark).join(products, "product_id"))
     assert rows == 4_000_000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_filter_of_rare_products_splits_a_heavy_product(spark, large_tables):
+    rows, plan = _count_and_plan(without_rare_products(_lines(spark), 2))
+    assert rows == 4_000_000
+    assert "SortMergeJoin(skew=true)" in plan
