@@ -27,6 +27,8 @@ MONEY = "decimal(12,2)"
 AMOUNT = "decimal(18,2)"
 # Wide enough to hold a 4-byte float's decimal expansion before it is rounded.
 FLOAT_EXACT = "decimal(30,12)"
+# Header columns that reports filter by, and the texts they use.
+HEADER_KEYS = ["order_id", "customer_id", "order_date", "shipped_date", "ship_country"]
 
 
 def money(col: Column | str, digits: int = 2, dtype: str = MONEY) -> Column:
@@ -49,6 +51,13 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns({c: trim_trailing(c) for c in cols})
 
 
+def hash_of_others(rows: DataFrame, *cols: str) -> Column:
+    """A 64-bit hash of every column of ``rows`` except ``cols``."""
+    rest = [c for c in rows.columns if c not in cols]
+    # The hash passes over NULLs, so where they stand is hashed as well.
+    return F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
+
+
 def with_line_amounts(lines: DataFrame) -> DataFrame:
     """Add the exact line amounts used by every sales figure.
 
@@ -127,10 +136,19 @@ class Model:
 
     @cached_property
     def order_headers(self) -> DataFrame:
-        """Distinct order headers, customer ids without trailing blanks."""
+        """Distinct order headers, customer ids without trailing blanks.
+
+        Repeats agree in ``HEADER_KEYS`` and in a 64-bit hash of the other columns. Those are only
+        carried along as values, so a report that does not use them does not shuffle them:
+        addresses make up most of a header.
+        """
         if self.prepared:
             return self.raw("order_headers")
-        return normalise(self.raw("order_headers"), "order_headers").distinct()
+        rows = normalise(self.raw("order_headers"), "order_headers")
+        # Within a group all values of a column are equal; any of them will do.
+        return rows.groupBy(*HEADER_KEYS, hash_of_others(rows, *HEADER_KEYS).alias("_others")) \
+            .agg(*[F.max(c).alias(c) for c in rows.columns if c not in HEADER_KEYS]) \
+            .select(*rows.columns)
 
     def headers_with(self, *cols: str) -> DataFrame:
         """A few columns of the distinct order headers, one row for each header.
@@ -141,10 +159,7 @@ class Model:
         if self.prepared:
             return self.raw("order_headers").select(*cols)
         rows = normalise(self.raw("order_headers"), "order_headers")
-        rest = [c for c in rows.columns if c not in cols]
-        # The hash passes over NULLs, so where they stand is hashed as well.
-        others = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
-        return rows.select(*cols, others.alias("_others")).distinct().select(*cols)
+        return rows.select(*cols, hash_of_others(rows, *cols).alias("_others")).distinct().select(*cols)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from orderlens.plans import (categories, countries, customers, hierarchy, logistics, models,
                              periods, products, staff)
-from orderlens.sources.model import load_model
+from orderlens.sources.model import load_model, normalise
 from orderlens.sources.schemas import SCHEMAS
 
 
@@ -68,8 +68,9 @@ def test_no_python_in_the_row_path(spark, small_dir, fn):
         and "ArrowEvalPython" not in plan
 
 
-def test_headers_are_shuffled_without_their_addresses(spark, small_dir):
-    text = _formatted(categories.top_product_per_category_year(spark, small_dir))
+@pytest.mark.parametrize("fn", [categories.top_product_per_category_year, periods.monthly_sales])
+def test_headers_are_shuffled_without_their_addresses(spark, small_dir, fn):
+    text = _formatted(fn(spark, small_dir))
     shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (\[[^\n]*\])", text)
     assert any("order_date" in cols or "year" in cols for cols in shuffled)
     assert not any("ship_address" in cols for cols in shuffled)
@@ -85,6 +86,29 @@ def test_headers_that_differ_elsewhere_stay_apart(spark, scratch_dir):
     assert load_model(spark, scratch_dir).headers_with("order_id", "order_date").count() == 2
 
 
+def test_order_headers_are_the_distinct_rows(spark, scratch_dir):
+    schema = SCHEMAS["order_headers"]
+    blank = dict.fromkeys(schema.fieldNames())
+    full = blank | {"order_id": 1, "customer_id": "A", "employee_id": 2, "freight": 1.5, "ship_city": "X"}
+    rows = [full, full, full | {"customer_id": "A  "}, full | {"ship_city": "Y"}, full | {"ship_city": None},
+            full | {"ship_city": None, "ship_region": "X"}, full | {"ship_city": ""}, full | {"order_id": None},
+            full | {"freight": None}, full | {"freight": float("nan")}, full | {"freight": float("nan")},
+            blank, blank]
+    spark.createDataFrame([tuple(r.values()) for r in rows], schema) \
+        .write.parquet(f"{scratch_dir}/order_headers.parquet")
+    m = load_model(spark, scratch_dir)
+    want = normalise(m.raw("order_headers"), "order_headers").distinct()
+    assert m.order_headers.schema == want.schema
+    assert sorted(map(str, m.order_headers.collect())) == sorted(map(str, want.collect()))
+    assert m.order_headers.count() == 9
+
+
+def test_date_filters_on_order_headers_reach_the_scan(spark, small_dir):
+    late = load_model(spark, small_dir).order_headers.where("order_date > date'2024-01-01'")
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", _formatted(late))
+    assert any("GreaterThan(order_date" in p for p in pushed)
+
+
 def test_forecast_sums_the_order_lines_once(spark, small_dir):
     schemas = _read_schemas(models.monthly_category_units(load_model(spark, small_dir)))
     assert sum("quantity" in s for s in schemas) == 0 < sum("units" in s for s in schemas)
